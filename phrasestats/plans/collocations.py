@@ -25,7 +25,7 @@ from phrasestats.functions.numbers import century_of
 from phrasestats.operators.counts import BY_DECADE, group_totals, tagged_counts
 from phrasestats.operators.joins import attach_first_count, attach_second_count, attach_total
 from phrasestats.operators.ranking import top_k
-from phrasestats.operators.records import parsed_records
+from phrasestats.operators.records import LineFields, parsed_records
 from phrasestats.operators.scores import score_llr
 from phrasestats.operators.stopwords import drop_if_stop, stop_word_set
 from phrasestats.session import stage_table
@@ -158,3 +158,63 @@ def sampled_collocations(
     counts = count_records(records, stop_lists, by)
     ranked = rank_pairs(scored_pairs(counts), k, by)
     return ranked.withColumn("fraction", F.lit(fraction))
+
+
+JOB_STAGES = (
+    "lines_read",
+    "lines_rejected",
+    "unigram_records",
+    "bigram_records",
+    "unigrams_stopped",
+    "bigrams_stopped",
+    "unigram_keys",
+    "bigram_keys",
+    "decades",
+    "pairs_joined",
+    "pairs_reported",
+)
+
+
+def job_stats(
+    lines: DataFrame, stop_lists: DataFrame, k: int = 100, by: Sequence[str] = BY_DECADE
+) -> DataFrame:
+    """Rows at each stage of the collocation job, per corpus, as (corpus, stage, n_rows).
+
+    Every corpus that has input lines gets every stage, with 0 where a stage
+    has no rows.  The per-corpus figures are plain aggregates, so only a few
+    rows per corpus reach the final join.
+    """
+    f = LineFields()
+    per_line = lines.groupBy("corpus").agg(
+        F.count(F.lit(1)).alias("lines_read"),
+        F.count_if(~f.accepted()).alias("lines_rejected"),
+        F.count_if(f.accepted() & (f.arity == 1)).alias("unigram_records"),
+        F.count_if(f.accepted() & (f.arity == 2)).alias("bigram_records"),
+    )
+    kept = kept_records(parsed_records(lines), stop_word_set(stop_lists)).groupBy("corpus").agg(
+        F.count_if(F.col("arity") == 1).alias("_uni_kept"),
+        F.count_if(F.col("arity") == 2).alias("_bi_kept"),
+    )
+    counts = count_lines(lines, stop_lists, by, stage=True)
+    scored = stage_table(scored_pairs(counts), "scored")
+
+    def rows(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("corpus").agg(F.count(F.lit(1)).alias(name))
+
+    wide = per_line.join(kept, "corpus", "left")
+    for df, name in (
+        (counts.unigrams, "unigram_keys"),
+        (counts.bigrams, "bigram_keys"),
+        (counts.totals, "decades"),
+        (scored, "pairs_joined"),
+        (rank_pairs(scored, k, by), "pairs_reported"),
+    ):
+        wide = wide.join(rows(df, name), "corpus", "left")
+    wide = wide.fillna(0).withColumns(
+        {
+            "unigrams_stopped": F.col("unigram_records") - F.col("_uni_kept"),
+            "bigrams_stopped": F.col("bigram_records") - F.col("_bi_kept"),
+        }
+    )
+    wide = wide.select("corpus", *[F.col(s).cast("bigint").alias(s) for s in JOB_STAGES])
+    return wide.unpivot("corpus", list(JOB_STAGES), "stage", "n_rows")

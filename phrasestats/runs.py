@@ -3,21 +3,335 @@
 Each function takes a session and a folder holding the Parquet tables
 ``onegram_lines``, ``twogram_lines``, ``stop_lists``, ``judged_pairs``,
 ``volumes`` and ``book_pages`` (as ``<name>.parquet``) and returns the
-result as a lazy DataFrame.  Runs that write files put them in a new folder
-under the session's shared checkpoint folder.
+result as a DataFrame.  Runs that use the count tables several times write
+them once to the session's shared checkpoint folder first (see
+:func:`phrasestats.session.stage_table`); runs that write files put them in
+a new folder there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from phrasestats.operators import analysis, audits, pages, reviews
+from phrasestats.operators import records as rec
+from phrasestats.operators import stopwords as stops
+from phrasestats.operators.counts import select_kind as pick_kind
+from phrasestats.operators.joins import attach_first_count as lookup_first
+from phrasestats.operators.joins import attach_second_count as lookup_second
+from phrasestats.operators.joins import attach_total as lookup_total
+from phrasestats.operators.ranking import ordered_report as layout_report
+from phrasestats.operators.ranking import top_k
+from phrasestats.operators.scores import contingency_table as cells
+from phrasestats.operators.scores import inconsistent_pairs as bad_tables
 from phrasestats.plans import collocations as plan
+from phrasestats.session import stage_table
 from phrasestats.sources.lines import read_line_tables
 from phrasestats.sources.stoplists import read_stop_list_table
+from phrasestats.sources.tables import read_table
+
+RESULT_KEY = ["corpus", "decade"]
+
+
+def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_line_tables(spark, base_dir)
+
+
+def _stops(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_stop_list_table(spark, base_dir)
+
+
+def _counts(spark: SparkSession, base_dir: str, stage: bool = True, by=RESULT_KEY) -> plan.Counts:
+    return plan.count_lines(_lines(spark, base_dir), _stops(spark, base_dir), by, stage=stage)
+
+
+def _scored_and_ranked(spark: SparkSession, base_dir: str, k: int = 100) -> tuple[DataFrame, DataFrame]:
+    counts = _counts(spark, base_dir)
+    scored = stage_table(plan.scored_pairs(counts), "scored")
+    return scored, plan.rank_pairs(scored, k, counts.by)
+
+
+# Lines, records and stop words -------------------------------------------
+
+
+def read_ngram_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both raw line tables as one table, tagged with the file set (1 or 2)."""
+    return _lines(spark, base_dir)
+
+
+def parse_ngram_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed one- and two-word records of every well-formed line."""
+    return rec.parse_ngram_lines(_lines(spark, base_dir))
+
+
+def quarantine_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every rejected line with the first rule it fails."""
+    return rec.quarantine_bad_lines(_lines(spark, base_dir))
+
+
+def split_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Well-formed lines with all their words, for inspecting the routing."""
+    return rec.split_words(_lines(spark, base_dir)).drop("source_arity")
+
+
+def route_by_arity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records and count per file set and word-count route."""
+    return rec.route_by_arity(_lines(spark, base_dir))
+
+
+def decade_of_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each year seen with its decade, records and count."""
+    return rec.decade_of_year(_lines(spark, base_dir))
+
+
+def load_stop_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each stop list's distinct normalized words."""
+    return stops.load_stop_words(_stops(spark, base_dir)).select("list_name", "corpus", "word")
+
+
+def merge_stop_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each corpus's stop set with the number of lists holding each word."""
+    return stops.merge_stop_words(_stops(spark, base_dir))
+
+
+def stop_list_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Blank, repeated and altered entries per stop list."""
+    return stops.stop_list_audit(_stops(spark, base_dir))
+
+
+def filter_stop_unigrams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-word records whose word is not a stop word of their corpus."""
+    records = rec.parsed_records(_lines(spark, base_dir))
+    return stops.filter_stop_unigrams(records, _stops(spark, base_dir))
+
+
+def filter_stop_bigrams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two-word records with no stop word and a non-empty second word."""
+    records = rec.parsed_records(_lines(spark, base_dir))
+    return stops.filter_stop_bigrams(records, _stops(spark, base_dir))
+
+
+# Counts ------------------------------------------------------------------
+
+
+def unigram_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """c per corpus, decade and word."""
+    return _counts(spark, base_dir, stage=False).unigrams
+
+
+def bigram_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """c12 per corpus, decade and ordered pair."""
+    return _counts(spark, base_dir, stage=False).bigrams
+
+
+def decade_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """n per corpus and decade: the kept word count."""
+    return _counts(spark, base_dir, stage=False).totals
+
+
+def tagged_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word, pair and total counts as one table tagged U, B and N."""
+    return _counts(spark, base_dir).tagged()
+
+
+def select_kind(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The pair rows of the tagged count table, with their own word columns."""
+    return pick_kind(_counts(spark, base_dir).tagged(), "B")
+
+
+# Lookups and scores ------------------------------------------------------
+
+
+def attach_first_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs with the count of their first word."""
+    c = _counts(spark, base_dir)
+    return lookup_first(c.bigrams, c.unigrams)
+
+
+def attach_second_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs with the counts of both words."""
+    c = _counts(spark, base_dir)
+    return lookup_second(lookup_first(c.bigrams, c.unigrams), c.unigrams)
+
+
+def attach_total(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs with both word counts and their decade total."""
+    c = _counts(spark, base_dir)
+    return lookup_total(lookup_second(lookup_first(c.bigrams, c.unigrams), c.unigrams), c.totals)
+
+
+def contingency_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each pair's 2x2 table and whether it is consistent."""
+    return cells(plan.pairs_with_counts(_counts(spark, base_dir)))
+
+
+def score_llr(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every pair with its log-likelihood ratio."""
+    return plan.scored_pairs(_counts(spark, base_dir))
+
+
+def inconsistent_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs whose counts cannot form a valid 2x2 table."""
+    return bad_tables(plan.pairs_with_counts(_counts(spark, base_dir)))
+
+
+def dropped_pairs_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counted pairs left out of scoring, with the missing word count."""
+    c = _counts(spark, base_dir)
+    return analysis.dropped_pairs_audit(c.bigrams, c.unigrams)
+
+
+# Rankings ----------------------------------------------------------------
 
 
 def extract_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 100 pairs by log-likelihood ratio per corpus and decade."""
+    return plan.extract_collocations(_lines(spark, base_dir), _stops(spark, base_dir))
+
+
+def top_k_pairs(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
+    """The k best pairs per corpus and decade (rank, words and score)."""
+    scored = plan.scored_pairs(_counts(spark, base_dir))
+    return top_k(scored, k, RESULT_KEY).select(*RESULT_KEY, "rank", "w1", "w2", "llr")
+
+
+def ordered_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report rows (phrase and score), each decade together and in rank order."""
+    return layout_report(extract_collocations(spark, base_dir))
+
+
+def collocations_by_century(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top 100 pairs per corpus and century."""
     return plan.extract_collocations(
-        read_line_tables(spark, base_dir), read_stop_list_table(spark, base_dir)
+        _lines(spark, base_dir), _stops(spark, base_dir), by=("corpus", "century")
+    )
+
+
+def collocations_all_years(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top 100 pairs per corpus over all years together."""
+    return plan.extract_collocations(_lines(spark, base_dir), _stops(spark, base_dir), by=("corpus",))
+
+
+def top_collocates_per_word(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten strongest second words of every first word per corpus and decade."""
+    return analysis.top_collocates_per_word(plan.scored_pairs(_counts(spark, base_dir)))
+
+
+def collocation_trajectory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decade-by-decade score of every pair that ever reaches a top 100."""
+    scored, ranked = _scored_and_ranked(spark, base_dir)
+    return analysis.collocation_trajectory(scored, ranked)
+
+
+def new_collocations_by_decade(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top pairs that were not in the previous decade's top list."""
+    return analysis.new_collocations_by_decade(extract_collocations(spark, base_dir))
+
+
+def top_unigrams_by_decade(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 100 most frequent kept words per corpus and decade, with their share of n."""
+    c = _counts(spark, base_dir)
+    return analysis.top_unigrams(c.unigrams, c.totals)
+
+
+def top_bigrams_by_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 100 most frequent kept pairs per corpus and decade, flagged if in the score top 100."""
+    c = _counts(spark, base_dir)
+    ranked = plan.rank_pairs(plan.scored_pairs(c))
+    return analysis.top_bigrams_by_count(c.bigrams, ranked)
+
+
+def count_frequency_spectrum(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct pairs per power-of-two count band."""
+    return analysis.count_frequency_spectrum(_counts(spark, base_dir, stage=False).bigrams)
+
+
+def symmetric_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs scored in both word orders, side by side."""
+    return analysis.symmetric_pairs(plan.scored_pairs(_counts(spark, base_dir)))
+
+
+def stop_word_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count removed by the stop lists per corpus and decade."""
+    records = rec.parsed_records(_lines(spark, base_dir))
+    kept = plan.kept_records(records, stops.stop_word_set(_stops(spark, base_dir)))
+    return analysis.stop_word_impact(records, kept)
+
+
+def corpus_decade_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records, words, pairs, scored pairs and total per corpus and decade."""
+    records = rec.parsed_records(_lines(spark, base_dir))
+    c = _counts(spark, base_dir)
+    return analysis.corpus_decade_profile(
+        records, c.unigrams, c.bigrams, plan.pairs_with_counts(c), c.totals
     )
+
+
+def collocation_job_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts at each stage of the collocation job, per corpus."""
+    return plan.job_stats(_lines(spark, base_dir), _stops(spark, base_dir))
+
+
+# Audits ------------------------------------------------------------------
+
+
+def duplicate_lines_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw lines that occur in two or more input rows."""
+    return audits.duplicate_lines_audit(_lines(spark, base_dir))
+
+
+def redelivered_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files that repeat the line set of an earlier file."""
+    return audits.redelivered_files(_lines(spark, base_dir))
+
+
+# Reviews -----------------------------------------------------------------
+
+
+def _latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reviews.latest_judgements(read_table(spark, base_dir, "judged_pairs"))
+
+
+def latest_judgements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One current verdict per judged pair, with a disagreement flag."""
+    return _latest(spark, base_dir)
+
+
+def review_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Good, bad and unjudged pairs among each decade's top 100."""
+    return reviews.review_collocations(extract_collocations(spark, base_dir), _latest(spark, base_dir))
+
+
+def judged_precision_at_k(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Precision of the judged pairs among the top 10, 50 and 100."""
+    return reviews.judged_precision_at_k(extract_collocations(spark, base_dir), _latest(spark, base_dir))
+
+
+# Pages -------------------------------------------------------------------
+
+
+def _pages(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, base_dir, "book_pages"), read_table(spark, base_dir, "volumes")
+
+
+def dedupe_rescanned_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One copy of each page scanned more than once."""
+    return pages.dedupe_rescanned_pages(read_table(spark, base_dir, "book_pages"))
+
+
+def volume_decade_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volumes, pages and tokens per corpus and publication decade."""
+    return pages.volume_decade_profile(*_pages(spark, base_dir))
+
+
+def page_ngram_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One- and two-word n-gram counts per corpus and year from page text."""
+    return pages.page_ngram_counts(*_pages(spark, base_dir))
+
+
+def collocations_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top 100 pairs per corpus and decade counted straight from page text."""
+    records = pages.page_records(stage_table(page_ngram_counts(spark, base_dir), "page_counts"))
+    counts = plan.count_records(records, _stops(spark, base_dir), RESULT_KEY, stage=True)
+    return plan.rank_pairs(plan.scored_pairs(counts))
