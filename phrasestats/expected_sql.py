@@ -469,3 +469,25 @@ ALL = {
     for name, value in dict(globals()).items()
     if name.endswith("_SQL") and isinstance(value, str)
 }
+
+_STAGE_COUNTS = {
+    "lines_read": "SELECT corpus, count(*) AS n FROM lines GROUP BY corpus",
+    "lines_rejected": "SELECT corpus, count(*) AS n FROM classified WHERE reason IS NOT NULL GROUP BY corpus",
+    "unigram_records": "SELECT corpus, count(*) AS n FROM recs WHERE arity = 1 GROUP BY corpus",
+    "bigram_records": "SELECT corpus, count(*) AS n FROM recs WHERE arity = 2 GROUP BY corpus",
+    "unigrams_stopped": "SELECT corpus, count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM kept k WHERE k.arity = 1 AND k.src_file = r.src_file AND k.row_key = r.row_key AND k.source_arity = r.source_arity AND k.ngram = r.ngram AND k.year = r.year AND k.match_count = r.match_count)) AS n FROM recs r WHERE arity = 1 GROUP BY corpus",
+    "bigrams_stopped": "SELECT corpus, count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM kept k WHERE k.arity = 2 AND k.src_file = r.src_file AND k.row_key = r.row_key AND k.source_arity = r.source_arity AND k.ngram = r.ngram AND k.year = r.year AND k.match_count = r.match_count)) AS n FROM recs r WHERE arity = 2 GROUP BY corpus",
+    "unigram_keys": "SELECT corpus, count(*) AS n FROM uni GROUP BY corpus",
+    "bigram_keys": "SELECT corpus, count(*) AS n FROM bi GROUP BY corpus",
+    "decades": "SELECT corpus, count(*) AS n FROM tot GROUP BY corpus",
+    "pairs_joined": "SELECT corpus, count(*) AS n FROM p3 GROUP BY corpus",
+    "pairs_reported": "SELECT corpus, count(*) AS n FROM ranked GROUP BY corpus",
+}
+
+COLLOCATION_JOB_STATS_SQL = _BASE + ", corpora AS (SELECT DISTINCT corpus FROM lines)\n" + "\nUNION ALL\n".join(
+    f"SELECT c.corpus, '{stage}' AS stage, CAST(coalesce(s.n, 0) AS BIGINT) AS n_rows "
+    f"FROM corpora c LEFT JOIN ({q}) s ON s.corpus = c.corpus"
+    for stage, q in _STAGE_COUNTS.items()
+)
+
+ALL["collocation_job_stats"] = COLLOCATION_JOB_STATS_SQL
