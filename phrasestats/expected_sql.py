@@ -491,3 +491,35 @@ COLLOCATION_JOB_STATS_SQL = _BASE + ", corpora AS (SELECT DISTINCT corpus FROM l
 )
 
 ALL["collocation_job_stats"] = COLLOCATION_JOB_STATS_SQL
+
+STAGE_ROUND_TRIP_SQL = _BASE + "SELECT corpus, decade, w1, w2, llr FROM scored"
+
+INGEST_NGRAM_LINES_SQL = _BASE + """
+SELECT src_file, row_key, corpus, ngram, CASE WHEN arity = 1 THEN [w1] ELSE [w1, w2] END AS words,
+    arity, year, decade, match_count
+FROM recs"""
+
+STREAMING_NGRAM_INGEST_SQL = INGEST_NGRAM_LINES_SQL
+STREAMING_DECADE_COUNTS_SQL = TAGGED_COUNTS_SQL
+INCREMENTAL_COUNT_MERGE_SQL = TAGGED_COUNTS_SQL
+
+ALL.update(
+    stage_round_trip=STAGE_ROUND_TRIP_SQL,
+    ingest_ngram_lines=INGEST_NGRAM_LINES_SQL,
+    streaming_ngram_ingest=STREAMING_NGRAM_INGEST_SQL,
+    streaming_decade_counts=STREAMING_DECADE_COUNTS_SQL,
+    incremental_count_merge=INCREMENTAL_COUNT_MERGE_SQL,
+    staged_collocation_job=STAGED_COLLOCATION_JOB_SQL,
+    resume_collocation_job=RESUME_COLLOCATION_JOB_SQL,
+    streaming_collocations=STREAMING_COLLOCATIONS_SQL,
+    refresh_collocations_incremental=REFRESH_COLLOCATIONS_INCREMENTAL_SQL,
+    totals_side_output=TOTALS_SIDE_OUTPUT_SQL,
+)
+
+STREAMING_LANDING_MONITOR_SQL = _BASE + """
+SELECT corpus, source_arity, CAST(date_trunc('hour', landed_at) AS TIMESTAMP) AS hour,
+    count(*) AS n_lines, count(*) FILTER (WHERE reason IS NOT NULL) AS n_rejected,
+    count(DISTINCT src_file) AS n_files
+FROM classified GROUP BY ALL"""
+
+ALL["streaming_landing_monitor"] = STREAMING_LANDING_MONITOR_SQL

@@ -26,7 +26,8 @@ from phrasestats.operators.ranking import top_k
 from phrasestats.operators.scores import contingency_table as cells
 from phrasestats.operators.scores import inconsistent_pairs as bad_tables
 from phrasestats.plans import collocations as plan
-from phrasestats.session import stage_table
+from phrasestats.plans import incremental, ingest, staged
+from phrasestats.session import fresh_dir, stage_table
 from phrasestats.sources.lines import read_line_tables
 from phrasestats.sources.stoplists import read_stop_list_table
 from phrasestats.sources.tables import read_table
@@ -335,3 +336,107 @@ def collocations_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     records = pages.page_records(stage_table(page_ngram_counts(spark, base_dir), "page_counts"))
     counts = plan.count_records(records, _stops(spark, base_dir), RESULT_KEY, stage=True)
     return plan.rank_pairs(plan.scored_pairs(counts))
+
+
+# Jobs that write files -----------------------------------------------------
+
+
+def write_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the ranked pairs as text report lines and read them back."""
+    from phrasestats.sinks.text import read_report, write_report as write_text_report
+
+    path = fresh_dir(spark, "report")
+    write_text_report(extract_collocations(spark, base_dir), path)
+    return read_report(spark, path)
+
+
+def stage_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the scored-pair stage as text and read it back."""
+    from phrasestats.sinks.text import read_scored_stage, write_scored_stage
+
+    path = fresh_dir(spark, "scored-text")
+    write_scored_stage(score_llr(spark, base_dir), path)
+    return read_scored_stage(spark, path)
+
+
+def totals_side_output(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write tagged counts split by kind and read only the totals back."""
+    return staged.totals_side_output(
+        _lines(spark, base_dir), _stops(spark, base_dir), fresh_dir(spark, "job")
+    )
+
+
+def staged_collocation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four-stage job with kept stage tables; returns the final ranking."""
+    out = staged.run_staged_job(_lines(spark, base_dir), _stops(spark, base_dir), fresh_dir(spark, "job"))
+    return out["final"].select(*RESULT_KEY, *plan.RESULT_COLUMNS)
+
+
+def resume_collocation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The staged job stopped after its second stage, then started again to completion."""
+    job_dir = fresh_dir(spark, "job")
+    lines, stop_lists = _lines(spark, base_dir), _stops(spark, base_dir)
+    staged.run_staged_job(lines, stop_lists, job_dir, stop_after="stage2")
+    out = staged.run_staged_job(lines, stop_lists, job_dir)
+    return out["final"].select(*RESULT_KEY, *plan.RESULT_COLUMNS)
+
+
+def ingest_ngram_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed records written partitioned by corpus and decade, rejected lines aside."""
+    root = fresh_dir(spark, "ingest")
+    return ingest.ingest_ngram_lines(_lines(spark, base_dir), f"{root}/records", f"{root}/quarantine")
+
+
+def export_ngram_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page n-gram counts written as raw 1-gram and 2-gram count files, read back."""
+    counts = pages.page_ngram_counts(*_pages(spark, base_dir))
+    return ingest.export_ngram_lines(counts, fresh_dir(spark, "export"))
+
+
+def _landing_batches(lines: DataFrame, n_batches: int) -> list[tuple]:
+    """Cut points that split the files into ``n_batches`` groups in landing order.
+
+    Only the distinct landing times travel to the driver (one per file),
+    never the lines themselves.
+    """
+    times = [r[0] for r in lines.select("landed_at").distinct().orderBy("landed_at").collect()]
+    if not times:
+        return []
+    step = max(1, -(-len(times) // n_batches))
+    bounds = [times[min(i + step, len(times)) - 1] for i in range(0, len(times), step)]
+    lows = [None] + bounds[:-1]
+    return list(zip(lows, bounds))
+
+
+def _between(lines: DataFrame, low, high) -> DataFrame:
+    cond = F.col("landed_at") <= F.lit(high)
+    if low is not None:
+        cond = cond & (F.col("landed_at") > F.lit(low))
+    return lines.where(cond)
+
+
+def incremental_count_merge(spark: SparkSession, base_dir: str, n_batches: int = 3) -> DataFrame:
+    """Tagged counts merged batch by batch in landing order, with the first batch replayed."""
+    lines, stop_lists = _lines(spark, base_dir), _stops(spark, base_dir)
+    root = fresh_dir(spark, "merged-counts")
+    batches = _landing_batches(lines, n_batches)
+    for i, (low, high) in enumerate(batches):
+        incremental.merge_batch_counts(_between(lines, low, high), stop_lists, root)
+        if i == 0:
+            # Offering the same files again must change nothing.
+            incremental.merge_batch_counts(_between(lines, low, high), stop_lists, root)
+    return incremental.read_merged_counts(spark, root)
+
+
+def refresh_collocations_incremental(spark: SparkSession, base_dir: str, n_batches: int = 3) -> DataFrame:
+    """The standing ranking refreshed after each landing batch, touched decades only."""
+    lines, stop_lists = _lines(spark, base_dir), _stops(spark, base_dir)
+    root = fresh_dir(spark, "ranking")
+    result = None
+    for low, high in _landing_batches(lines, n_batches):
+        landed = lines.where(F.col("landed_at") <= F.lit(high))
+        batch = _between(lines, low, high)
+        result = incremental.refresh_collocations(landed, batch, stop_lists, root)
+    if result is None:
+        return spark.createDataFrame([], plan.extract_collocations(lines, stop_lists).schema)
+    return result.select(*RESULT_KEY, *plan.RESULT_COLUMNS)
