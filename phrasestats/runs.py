@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasestats.operators import analysis, audits, pages, reviews
+from phrasestats.operators import analysis, approx, audits, classifier, pages, phrases, reviews
 from phrasestats.operators import records as rec
 from phrasestats.operators import stopwords as stops
 from phrasestats.operators.counts import select_kind as pick_kind
@@ -440,3 +440,45 @@ def refresh_collocations_incremental(spark: SparkSession, base_dir: str, n_batch
     if result is None:
         return spark.createDataFrame([], plan.extract_collocations(lines, stop_lists).schema)
     return result.select(*RESULT_KEY, *plan.RESULT_COLUMNS)
+
+
+# Estimates -----------------------------------------------------------------
+
+
+def approx_vocabulary_size(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct kept words and pairs per corpus and decade."""
+    lines, stop_lists = _lines(spark, base_dir), _stops(spark, base_dir)
+    kept = plan.kept_records(rec.parsed_records(lines), stops.stop_word_set(stop_lists))
+    totals = plan.count_lines(lines, stop_lists).totals
+    return approx.approx_vocabulary_size(kept, totals)
+
+
+def approx_heavy_bigrams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs holding at least 0.1% of their corpus-decade's positive pair count."""
+    records = rec.parsed_records(_lines(spark, base_dir))
+    kept = stops.filter_stop_bigrams(records, _stops(spark, base_dir))
+    return approx.approx_heavy_bigrams(kept)
+
+
+def approx_llr_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile score per corpus and decade."""
+    return approx.approx_llr_quantiles(plan.scored_pairs(_counts(spark, base_dir)))
+
+
+def sampled_collocations(spark: SparkSession, base_dir: str, fraction: float = 0.25) -> DataFrame:
+    """Each decade's top pairs estimated from a quarter of the count lines."""
+    return plan.sampled_collocations(_lines(spark, base_dir), _stops(spark, base_dir), fraction)
+
+
+def collocation_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """p_good for every pair scored over all years, learnt from reviewer verdicts."""
+    counts = _counts(spark, base_dir, by=("corpus",))
+    scored = stage_table(plan.scored_pairs(counts), "scored-all-years")
+    labels = _latest(spark, base_dir).where(F.col("good").isNotNull())
+    return classifier.train_and_score(scored, labels)
+
+
+def phrase_growth_rounds(spark: SparkSession, base_dir: str, rounds: int = 3, k: int = 20) -> DataFrame:
+    """Top merged pairs per corpus and decade over three rounds of phrase growth."""
+    token_pages = phrases.page_tokens(*_pages(spark, base_dir))
+    return phrases.phrase_growth_rounds(token_pages, _stops(spark, base_dir), rounds, k)

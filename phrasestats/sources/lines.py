@@ -35,19 +35,23 @@ def read_line_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def read_text_lines(
-    spark: SparkSession, path: str, corpus: str, source_arity: int
-) -> DataFrame:
-    """Raw count files stored as plain text (any Hadoop file system).
-
-    Each physical line is one row.  ``row_key`` is null because text files
-    carry no record key; ``landed_at`` is the file's modification time.
+def read_count_files(spark: SparkSession, path: str, source_arity: int) -> DataFrame:
+    """Raw count files stored as plain text under ``<path>/<corpus>/<n>gram/<file>``.
+
+    Each physical line is one row; only a line feed ends a line, so a
+    carriage return or other control character inside a line stays part of
+    it.  The corpus is the folder two levels above the file (a folder named
+    ``corpus=<name>``, as Spark's partitioned writers make, also works) and
+    ``src_file`` is the path from the corpus folder on.  ``row_key`` is null because text
+    files carry no record key; ``landed_at`` is the file's modification time.
     """
-    df = spark.read.format("text").load(path)
+    df = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    file_path = F.col("_metadata.file_path")
+    tail = F.regexp_extract(file_path, r"([^/]+/[^/]+/[^/]+)$", 1)
     return df.select(
-        F.col("_metadata.file_path").alias("src_file"),
+        tail.alias("src_file"),
         F.lit(None).cast("bigint").alias("row_key"),
-        F.lit(corpus).alias("corpus"),
+        F.regexp_replace(F.substring_index(tail, "/", 1), r"\Acorpus=", "").alias("corpus"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("line"),
         F.lit(source_arity).cast("int").alias("source_arity"),
