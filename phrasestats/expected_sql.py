@@ -368,7 +368,7 @@ WITH j AS (
     FROM judged_pairs
 ),
 latest AS (
-    SELECT corpus, w1, w2, arg_max(good, (judged_at, judgement_id)) AS good,
+    SELECT corpus, w1, w2, arg_max({'g': good}, (judged_at, judgement_id)).g AS good,
         count(*) AS n_judgements,
         (bool_or(good) IS TRUE AND bool_or(NOT good) IS TRUE) AS disagree
     FROM j GROUP BY corpus, w1, w2
