@@ -2,7 +2,7 @@
 
 Usage::
 
-    spark-submit -m phrasestats.cli ONEGRAM_DIR TWOGRAM_DIR OUTPUT_DIR \\
+    python -m phrasestats.cli ONEGRAM_DIR TWOGRAM_DIR OUTPUT_DIR \\
         --stop eng-us=/lists/eng-stopwords.txt --stop heb=/lists/heb.txt [--overwrite]
 
 The count folders hold text files laid out as ``<corpus>/<n>gram/<file>``.

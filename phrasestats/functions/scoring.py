@@ -12,7 +12,7 @@ x * ln(x / sum(x...))``.  A pair whose counts are not all positive, or whose
 table has a negative cell, scores 0.0 and is kept.  The score has no sign:
 a pair rarer than chance also scores high.
 
-Reference: T. Dunning, "Accurate Methods for the Statistics of Surprise and
+See T. Dunning, "Accurate Methods for the Statistics of Surprise and
 Coincidence", Computational Linguistics 19(1), 1993.
 """
 
