@@ -20,6 +20,27 @@ from phrasestats.operators.counts import BY_DECADE
 
 SALT_BUCKETS = 32
 
+# A word is hot when it takes part in at least this share of its group's
+# distinct pairs.  At most 1 / share words per group can qualify, which
+# bounds the hot-word table that is broadcast to every task.
+HOT_SHARE = 0.01
+
+
+def hot_words(bigrams: DataFrame, word_col: str, by: Sequence[str] = BY_DECADE, share: float = HOT_SHARE) -> DataFrame:
+    """(group, word) keys whose word fills ``word_col`` in at least ``share`` of the group's pairs.
+
+    The result has at most ``1 / share`` rows per group, so it is safe to
+    broadcast.  Counting is a partial-then-final aggregate over the pair
+    table: one row per (group, word) crosses the shuffle per task.
+    """
+    per_word = bigrams.groupBy(*by, F.col(word_col).alias("word")).agg(F.count(F.lit(1)).alias("_pairs"))
+    per_group = bigrams.groupBy(*by).agg(F.count(F.lit(1)).alias("_total"))
+    return (
+        per_word.join(F.broadcast(per_group), list(by))
+        .where(F.col("_pairs") >= F.lit(share) * F.col("_total"))
+        .select(*by, "word")
+    )
+
 
 def _lookup(
     pairs: DataFrame,

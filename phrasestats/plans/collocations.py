@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from phrasestats.functions.numbers import century_of
 from phrasestats.operators.counts import BY_DECADE, group_totals, tagged_counts
 from phrasestats.operators.joins import attach_first_count, attach_second_count, attach_total
+from phrasestats.operators.joins import hot_words as find_hot_words
 from phrasestats.operators.ranking import top_k
 from phrasestats.operators.records import LineFields, parsed_records
 from phrasestats.operators.scores import score_llr
@@ -102,18 +103,30 @@ def with_period_columns(records: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def pairs_with_counts(
-    counts: Counts, hot_words: DataFrame | None = None
+    counts: Counts, hot_words: DataFrame | None = None, salt_hot: bool = False
 ) -> DataFrame:
-    """Pairs that find c1, c2 and n in their group (inner lookups)."""
+    """Pairs that find c1, c2 and n in their group (inner lookups).
+
+    ``hot_words`` names (group, word) keys whose pairs are spread over
+    salted tasks in both lookups.  With ``salt_hot`` the hot words are found
+    from the pair table itself, separately for first and second words (see
+    :func:`find_hot_words`).
+    """
     by = counts.by
-    first = attach_first_count(counts.bigrams, counts.unigrams, by, hot_words)
-    both = attach_second_count(first, counts.unigrams, by, hot_words)
+    hot_first = hot_second = hot_words
+    if salt_hot and hot_words is None:
+        hot_first = find_hot_words(counts.bigrams, "w1", by)
+        hot_second = find_hot_words(counts.bigrams, "w2", by)
+    first = attach_first_count(counts.bigrams, counts.unigrams, by, hot_first)
+    both = attach_second_count(first, counts.unigrams, by, hot_second)
     return attach_total(both, counts.totals, by)
 
 
-def scored_pairs(counts: Counts, hot_words: DataFrame | None = None) -> DataFrame:
+def scored_pairs(
+    counts: Counts, hot_words: DataFrame | None = None, salt_hot: bool = False
+) -> DataFrame:
     """Every pair with c1, c2, c12, n and its log-likelihood ratio."""
-    return score_llr(pairs_with_counts(counts, hot_words), counts.by)
+    return score_llr(pairs_with_counts(counts, hot_words, salt_hot), counts.by)
 
 
 def rank_pairs(scored: DataFrame, k: int = 100, by: Sequence[str] = BY_DECADE) -> DataFrame:
@@ -128,9 +141,15 @@ def extract_collocations(
     by: Sequence[str] = BY_DECADE,
     hot_words: DataFrame | None = None,
 ) -> DataFrame:
-    """Top k pairs by log-likelihood ratio per group, from raw count lines."""
+    """Top k pairs by log-likelihood ratio per group, from raw count lines.
+
+    The counts are written once (see :func:`count_records`); words that
+    take part in a large share of a group's pairs are found from them and
+    their lookups are salted, so no single task receives all pairs of a
+    word however skewed the corpus is.
+    """
     counts = count_lines(lines, stop_lists, by, stage=True)
-    return rank_pairs(scored_pairs(counts, hot_words), k, by)
+    return rank_pairs(scored_pairs(counts, hot_words, salt_hot=True), k, by)
 
 
 def sampled_collocations(
