@@ -160,21 +160,23 @@ def sampled_collocations(
     k: int = 100,
     by: Sequence[str] = BY_DECADE,
 ) -> DataFrame:
-    """A quick estimate of each group's top pairs from a random sample of the lines.
+    """A quick estimate of each group's top pairs from a random sample of the pair records.
 
     Sampling is the point of this query: it explores a large release before
-    the full run.  Counts are scaled back up by ``1 / fraction`` so scores are
-    on the scale of the full data; ``fraction`` is kept in the output.
+    the full run.  Only two-word records, the bulk of the data, are sampled
+    (Bernoulli, with a fixed seed); their counts are scaled back up by
+    ``1 / fraction``.  Word counts and totals stay exact, so every sampled
+    pair still finds its words.  ``fraction`` is kept in the output.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    sample = lines.sample(withReplacement=False, fraction=fraction, seed=seed)
-    records = with_period_columns(parsed_records(sample), by)
-    scale = 1.0 / fraction
-    records = records.withColumn(
-        "match_count", F.round(F.col("match_count") * F.lit(scale)).cast("bigint")
-    )
-    counts = count_records(records, stop_lists, by)
+    records = with_period_columns(parsed_records(lines), by)
+    keep = (F.col("arity") == 1) | (F.rand(seed) < F.lit(fraction))
+    scaled = F.when(
+        F.col("arity") == 2, F.round(F.col("match_count") / F.lit(fraction)).cast("bigint")
+    ).otherwise(F.col("match_count"))
+    records = records.where(keep).withColumn("match_count", scaled)
+    counts = count_records(records, stop_lists, by, stage=True)
     ranked = rank_pairs(scored_pairs(counts), k, by)
     return ranked.withColumn("fraction", F.lit(fraction))
 
