@@ -8,10 +8,13 @@ from phrasestats.session import create_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = create_session("phrasestats-tests", master="local[4]", shuffle_partitions=4)
+    session = create_session(
+        "phrasestats-tests",
+        master="local[4]",
+        shuffle_partitions=4,
+        conf={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="phrasestats-tests-")},
+    )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="phrasestats-tests-"))
     yield session
     session.stop()
 
