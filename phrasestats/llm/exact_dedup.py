@@ -92,7 +92,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     maybe = repeated_filter(prints.select("key"))(F.col("key"))
     marked = prints.withColumn("_maybe", maybe)
     repeated = marked.where("_maybe")
-    groups = repeated.groupBy("text_sha256").agg(F.min("_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # Written first, so that the join below is free to split a group that fills a partition.
+    groups = stage_table(
+        repeated.groupBy("text_sha256").agg(F.min("_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")),
+        "text-groups",
+    )
     columns = [
         F.col("_id").alias(id_col),
         F.col("keep_id"),

@@ -14,6 +14,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phrasestats.session import stage_table
+
 BLANKS = " \t\n\x0b\f\r"
 
 
@@ -39,23 +41,24 @@ def drop_shared_lines(
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     source = docs.select(F.col(id_col).alias("_id"), text.alias("_text"))
+    line_hash = [F.xxhash64("_key").alias("_h1"), F.xxhash64("_key", F.lit(1)).alias("_h2")]
     lines = (
         source.select("_id", F.posexplode(F.split("_text", "\n")).alias("_at", "_line"))
         .select("_id", "_at", line_key(F.col("_line")).alias("_key"))
         .where(F.length("_key") >= min_chars)
-        .select("_id", "_at", F.xxhash64("_key").alias("_h1"), F.xxhash64("_key", F.lit(1)).alias("_h2"))
+        .select("_id", "_at", *line_hash)
     )
-    # Each document's hashes are made distinct where its text is read, so counting needs one shuffle.
-    keys = F.array_distinct(F.transform(F.split("_text", "\n"), lambda x: F.when(
-        F.length(line_key(x)) >= min_chars,
-        F.struct(F.xxhash64(line_key(x)).alias("_h1"), F.xxhash64(line_key(x), F.lit(1)).alias("_h2")),
-    )))
-    shared = (
-        source.select(F.inline(F.filter(keys, lambda k: k.isNotNull())))
-        .groupBy("_h1", "_h2")
+    # Keys are made distinct within each text where it is read, so counting needs one shuffle.
+    # The shared ones are written first: the join is then free to split a line that fills a partition.
+    keys = F.array_distinct(F.transform(F.split("_text", "\n"), line_key))
+    shared = stage_table(
+        source.select(F.explode(keys).alias("_key"))
+        .where(F.length("_key") >= min_chars)
+        .groupBy(*line_hash)
         .count()
         .where(F.col("count") >= min_docs)
-        .select("_h1", "_h2")
+        .select("_h1", "_h2"),
+        "shared-lines",
     )
     dropped = (
         lines.join(shared, ["_h1", "_h2"], "left_semi")

@@ -12,7 +12,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasestats.llm import chat_examples, exact_dedup, line_dedup, token_counts, token_records
+from phrasestats.llm import (
+    chat_examples,
+    exact_dedup,
+    language_id,
+    line_dedup,
+    phrase_index,
+    repeated_text,
+    token_counts,
+    token_records,
+)
 from phrasestats.session import fresh_dir
 from phrasestats.sources.tables import read_table
 
@@ -55,3 +64,34 @@ def shared_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the lines that ten or more documents share."""
     cleaned = line_dedup.drop_shared_lines(read_table(spark, base_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document; a fifth of them, chosen by id, is never learned from."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language_id.fit_language_model(docs.where(~held_out))
+    return language_id.predict_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "shares"
+    )
+
+
+def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document is benchmark text."""
+    found = phrase_index.contamination(
+        read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark")
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "n_items",
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the passages of 200 bytes or more that occur elsewhere."""
+    cleaned = repeated_text.remove_repeated_text(read_table(spark, base_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -244,4 +244,4 @@ def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
         )
 
     files = read_index(spark, folder).groupBy("file").agg(F.min("start").alias("start"))
-    return files.repartition("file").mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return files.repartition(max(1, files.count())).mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
