@@ -17,8 +17,10 @@ from phrasestats.llm import (
     exact_dedup,
     language_id,
     line_dedup,
+    near_duplicates,
     phrase_index,
     repeated_text,
+    segmentation,
     token_counts,
     token_records,
 )
@@ -95,3 +97,20 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the passages of 200 bytes or more that occur elsewhere."""
     cleaned = repeated_text.remove_repeated_text(read_table(spark, base_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_segmentations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's four best segmentations, and a digest of the text decoded from the best."""
+    model = _vocabulary("piece_bpe_32k.model")
+    encoded = segmentation.encode(read_table(spark, base_dir, "documents"), model)
+    return segmentation.decode(encoded, model).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_pieces"),
+        F.col("ranked.score").alias("scores"),
+        F.sha2("text", 256).alias("text_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"))

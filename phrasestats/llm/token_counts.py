@@ -1,7 +1,8 @@
 """Counting each document's tokens without shuffling words.
 
-No token of the vocabularies this serves crosses white space, so a text has
-as many tokens as its white-space separated pieces have together.  The
+No token of the vocabularies this serves crosses white space or joins a word
+to the mark after it, so a text has as many tokens as these pieces have
+together.  The
 lengths of the most frequent pieces are broadcast as a compact hash table
 (sorted 64-bit hashes beside one-byte lengths); other pieces are encoded by
 the tokenizer once and remembered by the Python worker.
@@ -12,43 +13,33 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phrasestats.llm.batches import BLANKS, byte_set, distinct, row_sums, slices, split_words, text_bytes
-
-CACHE_PIECES = 600_000
-_workers: dict[str, "PieceLengths"] = {}
+from phrasestats.llm.batches import BLANKS, Words, byte_set, distinct, row_sums, slices, split_words, text_bytes
+from phrasestats.llm.pieces import TokenizerMemory, hash_pieces, marks_after_letters, share_file
 
+SEPARATORS = byte_set(BLANKS)
 
-def piece_hashes(pieces: pa.Array) -> np.ndarray:
-    return pd.util.hash_array(np.array(pieces.to_pylist(), object), categorize=False)
+_workers: dict[str, "PieceLengths"] = {}
 
 
-class PieceLengths:
+class PieceLengths(TokenizerMemory):
     """Token counts of pieces, as far as this worker has met them."""
 
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[bytes, int] = {}
+    def forget(self) -> None:
+        super().forget()
+        self.lengths = np.zeros(0, np.int64)
 
-    def encode(self, pieces: list[bytes]) -> list[int]:
-        texts = [x.decode() for x in pieces]
-        return [len(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def learn(self, texts: list[str]) -> None:
+        ids = self.encode(texts)
+        self.lengths = np.append(self.lengths, np.fromiter(map(len, ids), np.int64, len(ids)))
 
-    def __call__(self, pieces: list[bytes]) -> list[int]:
-        new = [x for x in pieces if x not in self.known]
-        if len(self.known) + len(new) > CACHE_PIECES:
-            self.known, new = {}, pieces
-        self.known.update(zip(new, self.encode(new)))
-        return [self.known[x] for x in pieces]
+    def __call__(self, pieces: pa.Array) -> np.ndarray:
+        numbers = self.numbers(pieces)
+        return self.lengths[numbers]
 
 
 def _lengths(tokenizer_file: str) -> PieceLengths:
@@ -57,10 +48,13 @@ def _lengths(tokenizer_file: str) -> PieceLengths:
     return _workers[tokenizer_file]
 
 
-def share_file(df: DataFrame, path: str) -> str:
-    """Send a small file to all executors; returns the name by which ``SparkFiles`` finds it."""
-    df.sparkSession.sparkContext.addFile(path)
-    return path.rstrip("/").rpartition("/")[2]
+def split_pieces(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Words between white space, parted from marks that follow a letter."""
+    words = split_words(data, offsets, SEPARATORS)
+    parted = marks_after_letters(words.data)
+    parted[words.offsets[:-1]] = True
+    starts = np.append(np.flatnonzero(parted), len(words.data))
+    return Words(words.data, starts, np.searchsorted(starts, words.offsets[words.first]))
 
 
 def frequent_pieces(docs: DataFrame, text_col: str, n_pieces: int, sample_rows: int) -> list[bytes]:
@@ -69,11 +63,10 @@ def frequent_pieces(docs: DataFrame, text_col: str, n_pieces: int, sample_rows:
     The sample decides only which lengths are looked up in the broadcast
     table; counts don't depend on it.
     """
-    blanks = byte_set(BLANKS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            words = split_words(*text_bytes(batch.column(0)), blanks)
+            words = split_pieces(*text_bytes(batch.column(0)))
             which, pieces = distinct(words.data, words.offsets)
             if len(pieces):
                 n = np.bincount(which, minlength=len(pieces))
@@ -96,14 +89,13 @@ def token_counts(
     """Per document: the id, ``n_bytes`` of its UTF-8 text and ``n_tokens``.
 
     ``tokenizer_file`` is a ``tokenizers`` JSON file whose tokens never cross
-    ASCII white space.  Begin and end tokens aren't counted; special strings
+    ASCII white space or the end of a word.  Begin and end tokens aren't counted; special strings
     inside texts are one token, as the library has it.  Null and empty texts
     have 0.  Ids may be null or repeated: each row is counted by itself.
     """
-    name, blanks = share_file(docs, tokenizer_file), byte_set(BLANKS)
-    often = frequent_pieces(docs, text_col, n_frequent, sample_rows)
-    hashes = piece_hashes(pa.array(often, pa.binary()))
-    lengths = np.array(PieceLengths(tokenizer_file).encode(often), np.int64)
+    name = share_file(docs, tokenizer_file)
+    often = pa.array(frequent_pieces(docs, text_col, n_frequent, sample_rows), pa.binary())
+    hashes, lengths = hash_pieces(often), PieceLengths(tokenizer_file)(often)
     order = np.argsort(hashes)
     fits = lengths[order] < 256
     table = docs.sparkSession.sparkContext.broadcast((hashes[order][fits], lengths[order][fits].astype(np.uint8)))
@@ -112,17 +104,17 @@ def token_counts(
         encode, (known, sizes) = _lengths(SparkFiles.get(name)), table.value
         for batch in slices(batches, "text"):
             data, offsets = text_bytes(batch.column(1))
-            words = split_words(data, offsets, blanks)
+            words = split_pieces(data, offsets)
             which, pieces = distinct(words.data, words.offsets)
             n = np.zeros(len(pieces), np.int64)
             if len(pieces):
                 missing = np.ones(len(pieces), bool)
                 if len(known):
-                    hashed = piece_hashes(pieces)
+                    hashed = hash_pieces(pieces)
                     at = np.minimum(np.searchsorted(known, hashed), len(known) - 1)
                     missing = known[at] != hashed
                     n[~missing] = sizes[at[~missing]]
-                n[missing] = encode(pieces.filter(pa.array(missing)).to_pylist())
+                n[missing] = encode(pieces.filter(pa.array(missing)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.diff(offsets)), pa.array(row_sums(n[which], words.first))],
                 ["id", "n_bytes", "n_tokens"],

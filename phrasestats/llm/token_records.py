@@ -32,11 +32,10 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from phrasestats.llm.batches import slices, text_bytes
+from phrasestats.llm.batches import distinct, slices, text_bytes
 from phrasestats.llm.files import open_store, write_once
-from phrasestats.llm.token_counts import share_file
+from phrasestats.llm.pieces import TokenizerMemory, marks_after_letters, share_file
 
-CACHE_PIECES = 500_000
 INDEX_SCHEMA = "file string, position bigint, size bigint, doc_id bigint, n_tokens bigint"
 #: ASCII white space, and the UTF-8 forms of the other characters that a regular expression's \s matches.
 ASCII_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -78,7 +77,11 @@ def unpack_ids(payload: bytes) -> tuple[int, np.ndarray]:
 
 
 def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where white space follows other text: no token of a byte-level vocabulary crosses such a place."""
+    """Places that no token of a byte-level vocabulary crosses.
+
+    These are where white space follows other text, where a mark follows a
+    letter, and the end of a single line break.
+    """
     space = ASCII_SPACE[data]
     starts = np.zeros(len(data), bool)
     starts[1:] = space[1:] & ~space[:-1]
@@ -92,54 +95,39 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         for i, byte in enumerate(form[::-1]):
             same &= data[here - 1 - i] == byte
         starts[here[same]] = False
+    # A single line break between plain characters is a token of its own.
+    plain = ~space & (data < 0x80)
+    starts[2:] |= plain[2:] & (data[1:-1] == ord("\n")) & plain[:-2]
+    starts |= marks_after_letters(data)
     starts[offsets[:-1][np.diff(offsets) > 0]] = True
     return np.flatnonzero(starts)
 
 
-class PieceEncoder:
+class PieceEncoder(TokenizerMemory):
     """Token ids of pieces of text, remembered by this worker in one array."""
 
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.width = 2 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
-        self.forget()
-
     def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.ids = np.zeros(1 << 16, np.uint32)
+        super().forget()
+        self.width = 2 if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else 4
+        self.ids = np.zeros(1 << 16, f"u{self.width}")
         self.starts = np.zeros(1, np.int64)
 
-    def learn(self, pieces: list[bytes]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([x.decode() for x in pieces], add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
+    def learn(self, texts: list[str]) -> None:
+        ids = self.encode(texts)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         old = self.starts[-1]
         self.starts = np.concatenate([self.starts, old + np.cumsum(sizes)])
         if self.starts[-1] > len(self.ids):
-            self.ids = np.resize(self.ids, 2 * self.starts[-1])
-        self.ids[old : self.starts[-1]] = np.fromiter(itertools.chain.from_iterable(found), np.uint32, sizes.sum())
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
+            self.ids = np.resize(self.ids, self.starts[-1] * 3 // 2)
+        self.ids[old : self.starts[-1]] = np.fromiter(itertools.chain.from_iterable(ids), self.ids.dtype, sizes.sum())
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows' token ids end to end, and the offset of each row among them."""
         starts = piece_starts(data, offsets)
         if not len(starts):
-            return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        pieces = pa.Array.from_buffers(
-            pa.large_binary(), len(starts), [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]
-        ).dictionary_encode()
-        names = pieces.dictionary.to_pylist()
-        new = [x for x in names if x not in self.known]
-        if len(self.known) + len(new) > CACHE_PIECES:
-            self.forget()
-            new = names
-        if new:
-            self.learn(new)
-        which = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))
-        which = which[pieces.indices.to_numpy(zero_copy_only=False)]
+            return np.zeros(0, self.ids.dtype), np.zeros(len(offsets), np.int64)
+        which, pieces = distinct(data, np.append(starts, len(data)))
+        which = self.numbers(pieces)[which]
         begin, size = self.starts[which], self.starts[which + 1] - self.starts[which]
         ends = np.cumsum(size)
         ids = self.ids[np.repeat(begin - (ends - size), size) + np.arange(ends[-1])]
@@ -179,7 +167,7 @@ def write_token_records(
             for batch in slices(batches, "text"):
                 ids, first = encode(*text_bytes(batch.column(1)))
                 for i, doc_id in enumerate(batch.column(0).to_pylist()):
-                    own = np.append(ids[first[i] : first[i + 1]], np.uint32(end_id))
+                    own = np.append(ids[first[i] : first[i + 1]].astype(np.uint32), np.uint32(end_id))
                     record = frame(pack_ids(doc_id, own, encode.width if end_id < 1 << 16 else 4))
                     out.write(record)
                     rows.append((file, position, len(record), doc_id, len(own)))
