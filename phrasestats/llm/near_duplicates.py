@@ -13,8 +13,8 @@ of the band below, so similar sets always share a band.
    documents are left.
 2. Sets with equal elements are merged.  For each of the others the rarest
    signatures that a similar pair must meet in form groups.
-3. In each group the most typical set is compared with all others, exactly;
-   then only those pairs that are not yet connected and can still be similar.
+3. In each group the most typical set is compared with all others, exactly.
+   What is not connected then is compared block by block.
 
 No step lists all pairs of a group of copies, and none is left out that
 could connect two documents.
@@ -255,17 +255,69 @@ def similar_links(sets: DataFrame, percent: int) -> DataFrame:
         groups.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id")), "placed-groups"
     )
     # Groups that are connected throughout need no further comparison.
-    open_groups = placed.groupBy("mark").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = stage_table(placed.join(open_groups.where("low != high").select("mark"), "mark", "left_semi"), "open-groups")
-    other = placed.select("mark", *(F.col(x).alias(f"other_{x}") for x in ("id", "size", "common", "component")))
-    more = (
-        placed.join(other, "mark")
-        .where((F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component")) & can_be)
-        .select(F.col("id").alias("a"), F.col("other_id").alias("b"))
-        .distinct()
-        .join(first, ["a", "b"], "left_anti")
+    ends = placed.groupBy("mark").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("id").alias("b"))
+    still_open = placed.join(ends.where("low != high"), "mark").select(F.col("id").alias("a"), "b", "component").distinct()
+    still_open = stage_table(still_open, "open-groups")
+    family = connected_components(still_open.select("a", "b")).withColumnRenamed("component", "family")
+    left = still_open.select(F.col("a").alias("id"), "component").distinct().join(family, "id").join(members, "id")
+    return links.unionByName(links_between_components(left, percent))
+
+
+def links_between_components(sets: DataFrame, percent: int, block: int = 500) -> DataFrame:
+    """Links between similar sets of one family that are not connected yet.
+
+    ``sets`` has id, family, component, size, common and shingles.  A family's
+    sets are dealt into blocks of about ``block`` sets of like size, and each
+    pair of blocks whose sizes can be similar is compared in one task, so the
+    family's size bounds no task.  Only links are returned, not pairs.
+    """
+    band = F.floor(F.log("size") / F.log(F.lit(100 / percent)) + 1e-9).cast("int")
+    sets = stage_table(sets.withColumn("band", band), "unconnected-sets")
+    blocks = sets.groupBy("family", "band").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("n_blocks"))
+    blocks = stage_table(blocks, "family-blocks")
+    near = blocks.select("family", F.col("band").alias("other"), F.col("n_blocks").alias("n_other"))
+    # Similar sets are in one band or in neighbouring ones.
+    own = F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int")
+    dealt = (
+        sets.join(blocks, ["family", "band"])
+        .join(near, "family")
+        .where(F.abs(F.col("other") - F.col("band")) <= 1)
+        .withColumn("own", own)
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("n_other") - 1)))
+    )
+    me, you = F.struct(F.col("band").alias("x"), F.col("own").alias("y")), F.struct(F.col("other").alias("x"), F.col("with").alias("y"))
+    keyed = dealt.select(
+        "family", F.least(me, you).alias("low"), F.greatest(me, you).alias("high"),
+        "id", "component", "size", "common", "shingles", (me == F.least(me, you)).alias("first"), (me == you).alias("alone"),
     )
-    return links.unionByName(_verified(more, members, percent))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        ids, component, size, common = (rows.column(x).to_numpy() for x in ("id", "component", "size", "common"))
+        first, alone = rows.column("first").to_numpy(), rows.column("alone")[0].as_py()
+        lists = rows.column("shingles").combine_chunks()
+        offsets = np.append(0, np.cumsum(size))
+        elements = lists.flatten().to_numpy(zero_copy_only=False)
+        left, right = np.flatnonzero(first), np.flatnonzero(first if alone else ~first)
+        found = []
+        if len(left) and len(right):
+            held = np.concatenate([elements[offsets[i] : offsets[i + 1]] for i in left])
+            holder = np.repeat(left, size[left])
+            order = np.argsort(held, kind="stable")
+            held, holder = held[order], holder[order]
+            for j in right:
+                most = np.minimum(common[left], common[j])
+                if not np.any((100 * most >= percent * (size[left] + size[j] - most)) & (component[left] != component[j])):
+                    continue
+                own = elements[offsets[j] : offsets[j + 1]]
+                low, high = np.searchsorted(held, own), np.searchsorted(held, own, "right")
+                n = high - low
+                both = np.bincount(holder[np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())], minlength=len(ids))
+                similar = (100 * both >= percent * (size + size[j] - both)) & (component != component[j]) & first
+                found += [(ids[i], ids[j]) for i in np.flatnonzero(similar)]
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return keyed.groupBy("family", "low", "high").applyInArrow(compare, "a bigint, b bigint")
 
 
 def most_differing_column(size: str, percent: int) -> Column:
