@@ -54,11 +54,11 @@ def new_collocations_by_decade(ranked: DataFrame) -> DataFrame:
 
 
 def top_unigrams(unigrams: DataFrame, totals: DataFrame, k: int = 100, by: Sequence[str] = BY_DECADE) -> DataFrame:
-    """The k most frequent words per group with their share of the group total."""
+    """The k most frequent words per group with their share of the group total (null if that is 0)."""
     order = [F.col("c").desc(), F.col("word").asc()]
     ranked = top_k(unigrams, k, by, order)
     return ranked.join(totals, list(by), "left").select(
-        *by, "rank", "word", "c", (F.col("c") / F.col("n")).alias("share")
+        *by, "rank", "word", "c", F.try_divide("c", "n").alias("share")
     )
 
 

@@ -165,7 +165,7 @@ def sampled_collocations(
     Sampling is the point of this query: it explores a large release before
     the full run.  Only two-word records, the bulk of the data, are sampled
     (Bernoulli, with a fixed seed); their counts are scaled back up by
-    ``1 / fraction``.  Word counts and totals stay exact, so every sampled
+    ``1 / fraction`` and kept within what the word counts allow.  Word counts and totals stay exact, so every sampled
     pair still finds its words.  ``fraction`` is kept in the output.
     """
     if not 0 < fraction <= 1:
@@ -177,7 +177,10 @@ def sampled_collocations(
     ).otherwise(F.col("match_count"))
     records = records.where(keep).withColumn("match_count", scaled)
     counts = count_records(records, stop_lists, by, stage=True)
-    ranked = rank_pairs(scored_pairs(counts), k, by)
+    # Scaling may lift a pair count above its words' counts, or leave it too low for the total.
+    within = F.greatest(F.least("c12", "c1", "c2"), F.col("c1") + F.col("c2") - F.col("n"))
+    scored = score_llr(pairs_with_counts(counts).withColumn("c12", within), counts.by)
+    ranked = rank_pairs(scored, k, by)
     return ranked.withColumn("fraction", F.lit(fraction))
 
 

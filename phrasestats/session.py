@@ -106,13 +106,19 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file (overwriting one left by the same run)."""
-    fs, jpath = _fs_and_path(spark, path)
+    """Create or replace a small marker file; a stop at any moment leaves the old one or the new one whole."""
+    partial = f"{path}.{uuid.uuid4().hex[:8]}"
+    fs, jpath = _fs_and_path(spark, partial)
     out = fs.create(jpath, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(jpath), fs.makeQualified(hadoop.Path(path)), options)
 
 
 def local_path(path: str) -> str:

@@ -136,6 +136,7 @@ def _read_corpus_text(spark: SparkSession, path: str) -> DataFrame:
     # Partition values stay strings: a corpus name is never a number.
     return (
         spark.read.option("basePath", path)
+        .option("lineSep", "\n")
         .schema("value string, corpus string")
         .text(path)
     )

@@ -46,7 +46,8 @@ def read_count_files(spark: SparkSession, path: str, source_arity: int) -> DataF
     files carry no record key; ``landed_at`` is the file's modification time.
     """
     df = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
-    file_path = F.col("_metadata.file_path")
+    # The path is encoded like a URL, but a plus sign in it is meant as one.
+    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     tail = F.regexp_extract(file_path, r"([^/]+/[^/]+/[^/]+)$", 1)
     return df.select(
         tail.alias("src_file"),

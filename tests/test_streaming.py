@@ -61,3 +61,17 @@ def test_count_stream_equals_tagged_counts(spark, small_dir):
         jobs.decade_counts_stream(jobs.line_stream(spark, f"{root}/landing"), stops, f"{root}/counts", f"{root}/ckpt")
     got = VersionedTable(spark, f"{root}/counts", "").read().select("corpus", "decade", "kind", "w1", "w2", "c")
     assert _same(got, runs.tagged_counts(spark, small_dir))
+
+
+def test_a_file_that_lands_in_parts_is_counted_whole(spark):
+    """One count file arrives in two batches with a restart between them."""
+    root = fresh_dir(spark, "stream-test")
+    # Made up for the test: count lines of one file.
+    parts = [["a b\t1990\t10", "a\t1990\t50", "b\t1990\t40"], ["a b\t1990\t20", "b a\t1990\t7"]]
+    stops = spark.createDataFrame([], "list_name string, corpus string, line_no int, line string")
+    for part in parts:
+        rows = [("c/2gram/f", i, "c", None, line, 2) for i, line in enumerate(part)]
+        spark.createDataFrame(rows, jobs.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        jobs.collocations_stream(jobs.line_stream(spark, f"{root}/landing"), stops, f"{root}/state", f"{root}/ckpt")
+    ranking = VersionedTable(spark, f"{root}/state/ranking", "").read()
+    assert {(r.w1, r.w2, r.c12) for r in ranking.collect()} == {("a", "b", 30), ("b", "a", 7)}
