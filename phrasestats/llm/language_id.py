@@ -282,9 +282,13 @@ def best_language(model: LanguageModel, column: pa.Array) -> tuple[list[str], np
 
 
 def keep_recognized(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_col: str = "text"
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.0, text_col: str = "text"
 ) -> DataFrame:
-    """The documents, with all their columns, whose language is recognised with ``min_score`` or more."""
+    """The documents, with all their columns, whose language is recognised with ``min_score`` or more.
+
+    By default only texts without letters go.  A text in two known languages
+    has a score near a half, so a higher limit drops such texts too.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,7 +29,7 @@ def test_odd_texts(odd_docs, model):
     texts = {r.doc_id: r.text for r in odd_docs.collect()}
     for i, row in rows.items():
         assert (row.lang_pred == "und") == (not any(c.isalpha() for c in texts[i] or "")), i
-    kept = keep_recognized(odd_docs, model)
+    kept = keep_recognized(odd_docs, model, min_score=0.5)
     assert kept.columns == odd_docs.columns
     assert {r.doc_id for r in kept.collect()} == {i for i, r in rows.items() if r.lang_pred != "und" and r.score >= 0.5}
 
