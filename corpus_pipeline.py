@@ -21,7 +21,7 @@ from phrasestats.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without letters, or in none of the labelled languages for the most part, go."""
+    """Documents without a recognisable language go; mixed ones stay."""
     return keep_recognized(docs, fit_language_model(docs))
 
 
