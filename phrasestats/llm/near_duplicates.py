@@ -223,19 +223,29 @@ def similar_links(sets: DataFrame, percent: int) -> DataFrame:
                 shingles = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
                 marks, number, owner, _ = signatures(shingles, offsets.astype(np.int64), percent)
                 ids = part.column(0).to_numpy(zero_copy_only=False)
+                # A similar set must meet this one in one of so many of its rarest signatures.
+                rarest = most_differing(np.diff(offsets)[owner], percent) + 1
+                spare = rarest - np.bincount(number, minlength=len(owner))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[owner[number]]), pa.array(np.diff(offsets)[owner[number]], pa.int64()), pa.array(number), pa.array(marks.view(np.int64))],
-                    ["id", "size", "band", "mark"],
+                    [pa.array(ids[owner[number]]), pa.array(number), pa.array(spare[number], pa.int64()), pa.array(marks.view(np.int64))],
+                    ["id", "band", "spare", "mark"],
                 )
 
-    marks = stage_table(members.select("id", "shingles").mapInArrow(sign, "id bigint, size bigint, band bigint, mark bigint"), "set-signatures")
-    counts = stage_table(marks.groupBy("mark").count(), "signature-counts")
-    rank = F.row_number().over(Window.partitionBy("id", "band").orderBy("count", "mark"))
+    marks = stage_table(members.select("id", "shingles").mapInArrow(sign, "id bigint, band bigint, spare bigint, mark bigint"), "set-signatures")
+    # Signatures with the same holders form one group, known by the holders' digest.
+    held = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("count"), F.bit_xor(F.xxhash64("id")).alias("holders"))
+    held = stage_table(held.where("count > 1"), "shared-signatures")
+    own = Window.partitionBy("id", "band")
     groups = (
-        marks.join(counts, "mark")
-        .withColumn("rank", rank)
-        .where((F.col("rank") <= most_differing_column("size", percent) + 1) & (F.col("count") > 1))
-        .select("id", "mark")
+        marks.join(held, "mark")
+        .drop("mark")
+        .repartition("id")
+        .withColumn("rank", F.row_number().over(own.orderBy("count", "holders")))
+        .withColumn("shared", F.count(F.lit(1)).over(own))
+        # Signatures that no other set has are the rarest and come before these.
+        .where(F.col("rank") <= F.col("spare") + F.col("shared"))
+        .select("id", F.col("holders").alias("mark"))
+        .distinct()
         .join(members.select("id", "size", "common"), "id")
     )
     groups = stage_table(groups, "signature-groups")
@@ -320,10 +330,6 @@ def links_between_components(sets: DataFrame, percent: int, block: int = 500) ->
     return keyed.groupBy("family", "low", "high").applyInArrow(compare, "a bigint, b bigint")
 
 
-def most_differing_column(size: str, percent: int) -> Column:
-    return F.floor(F.col(size) * (100 - percent) / percent)
-
-
 def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     side = lambda name: members.select(F.col("id").alias(name), F.col("shingles").alias(f"of_{name}"))
     both = F.size(F.array_intersect("of_a", "of_b"))
