@@ -27,13 +27,12 @@ def normalized(text: str) -> Column:
     return F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-def repeated_filter(hashes: DataFrame, bits_per_row: int = 16, max_bits: int = 1 << 30):
-    """A test, as a function of a 64-bit hash column, for hashes that may occur more than once.
+def hash_filter(hashes: DataFrame, times: int = 1, bits_per_row: int = 16, max_bits: int = 1 << 30):
+    """A test, as a function of an array of 64-bit hashes, for those that may occur ``times`` times or more.
 
     ``hashes`` has one column, ``key``.  The filter has ``bits_per_row`` bits
     a row, and ``max_bits`` (128 MB) at most, which bounds what is broadcast.
-    Beyond that more rows are taken for possibly repeated, and shuffled; the
-    test never misses a repeated one.
+    Beyond that more hashes pass by mistake; the test never misses one.
     """
     spark = hashes.sparkSession
     n_bits = 1 << min(max_bits.bit_length() - 1, max(16, (bits_per_row * hashes.count()).bit_length()))
@@ -50,26 +49,36 @@ def repeated_filter(hashes: DataFrame, bits_per_row: int = 16, max_bits: int = 1
         bits[positions["bit"].to_numpy() - block * BLOCK_BITS] = 1
         return pd.DataFrame({"block": [block], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    twice = (
+    often = (
         hashes.select(F.explode(F.array(*(bit(F.col("key"), i) for i in range(PROBES)))).alias("bit"))
         .groupBy("bit")
         .count()
-        .where("count > 1")
+        .where(F.col("count") >= times)
         .select("bit", F.shiftright("bit", BLOCK_BITS.bit_length() - 1).alias("block"))
     )
     table = np.zeros(n_bits // 8, np.uint8)
-    for row in twice.groupBy("block").applyInPandas(pack, "block bigint, bits binary").toLocalIterator():
+    for row in often.groupBy("block").applyInPandas(pack, "block bigint, bits binary").toLocalIterator():
         start = row.block * BLOCK_BITS // 8
         table[start : start + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
     shared = spark.sparkContext.broadcast(table)
 
-    @F.pandas_udf("boolean")
-    def maybe_repeated(key: pd.Series) -> pd.Series:
-        hashed, found = key.to_numpy().view(np.uint64), np.ones(len(key), bool)
+    def passes(key: np.ndarray) -> np.ndarray:
+        hashed, found = key.view(np.uint64), np.ones(len(key), bool)
         for i in range(PROBES):
             at = bit(hashed, i)
             found &= (shared.value[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-        return pd.Series(found)
+        return found
+
+    return passes
+
+
+def repeated_filter(hashes: DataFrame, bits_per_row: int = 16, max_bits: int = 1 << 30):
+    """A test, as a function of a 64-bit hash column, for hashes that may occur more than once."""
+    passes = hash_filter(hashes, 2, bits_per_row, max_bits)
+
+    @F.pandas_udf("boolean")
+    def maybe_repeated(key: pd.Series) -> pd.Series:
+        return pd.Series(passes(key.to_numpy()))
 
     return maybe_repeated
 

@@ -11,8 +11,9 @@ of the band below, so similar sets always share a band.
 1. Signatures are dealt out and counted.  A set that shares fewer signatures
    with any other than a similar pair must is done: it has no links.  Few
    documents are left.
-2. Sets with equal elements are merged.  For each of the others the rarest
-   signatures that a similar pair must meet in form groups.
+2. Of equal sets one stays.  A Bloom filter picks these documents, so that
+   no text is shuffled.  For each set the rarest signatures that a similar
+   pair must meet in form groups.
 3. In each group the most typical set is compared with all others, exactly.
    What is not connected then is compared block by block.
 
@@ -31,7 +32,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from phrasestats.llm.batches import BLANKS, byte_set, distinct, slices, split_words, text_bytes
+from phrasestats.llm.batches import BLANKS, byte_set, distinct, row_sums, slices, split_words, text_bytes
+from phrasestats.llm.exact_dedup import hash_filter
 from phrasestats.llm.phrase_index import LOWER
 from phrasestats.llm.pieces import hash_pieces
 from phrasestats.session import stage_table
@@ -40,7 +42,7 @@ SEPARATORS = byte_set(BLANKS)
 PARTS_PER_SHINGLE = 1.2
 PART_BYTES = 8 << 20
 NOBODY = np.uint32(0xFFFFFFFF)
-MESSAGE = "part int, block string, marks binary, owners binary, ids array<bigint>, sizes binary, needs binary, known binary"
+MESSAGE = "part int, block string, marks binary, owners binary, ids array<bigint>, sizes binary, needs binary, known binary, digests array<binary>"
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -74,6 +76,21 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return combined[new], np.searchsorted(row[new], np.arange(len(each) + 1))
 
 
+def set_digests(shingles: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """128 bits for each set, the same for equal sets."""
+    sums = [row_sums(_mix(shingles ^ np.uint64(key)).view(np.int64), offsets) for key in (0x2545F4914F6CDD1D, 0x9FB21C651E98DF25)]
+    return [x.tobytes() for x in np.stack(sums, 1)]
+
+
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with their bytes of like weight side by side: small ones then compress well."""
+    return numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack_numbers(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+
+
 def signatures(shingles: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Signatures of sets, the number of the (set, band) that each belongs to, and per number its set and least agreement.
 
@@ -108,7 +125,7 @@ def most_differing(size, percent: int):
 
 
 def linkable_documents(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """All documents (``id``, ``n_shingles``) and whether they may have a link (``linkable``)."""
+    """All documents (``id``, ``n_shingles``), whether they may have a link (``linkable``), and their sets' digests."""
     chars = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     n_parts = int(chars) * 2 // PART_BYTES + 1
     n_tasks = int(chars) // (32 << 20) + 1
@@ -132,14 +149,18 @@ def linkable_documents(docs: DataFrame, shingle: int, percent: int) -> DataFrame
             cuts = np.flatnonzero(np.append(True, np.diff(part) > 0)[: len(part)])
             name, n = f"{task}-{i}", len(cuts)
             pairs = list(zip(cuts, np.append(cuts[1:], len(part))))
+            # Marks ascend within a part, so their differences are small.
+            steps = [np.diff(marks[a:b], prepend=np.uint32(0)) for a, b in pairs]
             sizes, needs = np.diff(offsets), np.stack([owner, need], 1) if len(owner) else np.zeros((0, 2), np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.append(part[cuts], -1), pa.int32()),
                     pa.array([name] * (n + 1)),
-                    *(pa.array([x[a:b].tobytes() for a, b in pairs] + [None], pa.binary()) for x in (marks, number)),
+                    pa.array([pack_numbers(x) for x in steps] + [None], pa.binary()),
+                    pa.array([pack_numbers(number[a:b]) for a, b in pairs] + [None], pa.binary()),
                     pa.array([None] * n + [batch.column(0).to_pylist()], pa.list_(pa.int64())),
                     *(pa.array([None] * n + [x.tobytes()], pa.binary()) for x in (sizes, needs.astype(np.int64), known)),
+                    pa.array([None] * n + [set_digests(shingles, offsets)], pa.list_(pa.binary())),
                 ],
                 MESSAGE_NAMES,
             )
@@ -152,8 +173,8 @@ def linkable_documents(docs: DataFrame, shingle: int, percent: int) -> DataFrame
                 yield heads
             for name, a, b in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
                 if a is not None:
-                    marks.append(np.frombuffer(a, np.uint32))
-                    owners.append(np.frombuffer(b, np.uint32))
+                    marks.append(np.cumsum(unpack_numbers(a), dtype=np.uint32))
+                    owners.append(unpack_numbers(b))
                     blocks.append(np.full(len(marks[-1]), len(names), np.int32))
                     names.append(name)
         if not marks:
@@ -166,21 +187,26 @@ def linkable_documents(docs: DataFrame, shingle: int, percent: int) -> DataFrame
         met = np.sort(met[owners[met] != NOBODY])
         cuts = np.flatnonzero(np.append(True, np.diff(blocks[met]) > 0)[: len(met)])
         for a, b in zip(cuts, np.append(cuts[1:], len(met))):
-            row = {"part": 0, "block": names[blocks[met[a]]], "owners": owners[met[a:b]].tobytes()}
+            row = {"part": 0, "block": names[blocks[met[a]]], "owners": pack_numbers(np.sort(owners[met[a:b]]))}
             yield pa.RecordBatch.from_pylist([row], schema=MESSAGE_ARROW)
 
     def decide(replies: pa.Table) -> pa.Table:
         head = replies.filter(pc.equal(replies.column("part"), -1)).slice(0, 1).to_pylist()[0]
-        own = np.frombuffer(b"".join(x or b"" for x in replies.column("owners").to_pylist()), np.uint32)
+        own = np.concatenate([unpack_numbers(x or b"") for x in replies.column("owners").to_pylist()])
         needs = np.frombuffer(head["needs"], np.int64).reshape(-1, 2)
         shared = np.frombuffer(head["known"], np.uint32) + np.bincount(own, minlength=len(needs))
         linkable = np.zeros(len(head["ids"]), bool)
         linkable[needs[shared >= needs[:, 1], 0]] = True
-        return pa.table({"id": pa.array(head["ids"], pa.int64()), "n_shingles": np.frombuffer(head["sizes"], np.int64), "linkable": linkable})
+        return pa.table({
+            "id": pa.array(head["ids"], pa.int64()),
+            "n_shingles": np.frombuffer(head["sizes"], np.int64),
+            "linkable": linkable,
+            "digest": pa.array(head["digests"], pa.binary()),
+        })
 
     spread = F.when(F.col("part") < 0, F.pmod(F.hash("block"), F.lit(n_parts))).otherwise(F.col("part"))
     replies = docs.mapInArrow(send, MESSAGE).repartition(n_parts, spread).mapInArrow(meet, MESSAGE)
-    return replies.repartition(n_tasks, "block").groupBy("block").applyInArrow(decide, "id bigint, n_shingles bigint, linkable boolean")
+    return replies.repartition(n_tasks, "block").groupBy("block").applyInArrow(decide, "id bigint, n_shingles bigint, linkable boolean, digest binary")
 
 
 MESSAGE_ARROW = pa.schema([
@@ -192,6 +218,7 @@ MESSAGE_ARROW = pa.schema([
     ("sizes", pa.binary()),
     ("needs", pa.binary()),
     ("known", pa.binary()),
+    ("digests", pa.list_(pa.binary())),
 ])
 MESSAGE_NAMES = MESSAGE_ARROW.names
 
@@ -200,15 +227,15 @@ def _similar(both: Column, a: Column, b: Column, percent: int) -> Column:
     return 100 * both >= percent * (a + b - both)
 
 
-def similar_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect all similar sets; ``sets`` has distinct sets (``id``, ``shingles``)."""
+def similar_links(sets: DataFrame, chosen: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect all similar sets among the ``chosen`` (``id``) of ``sets`` (``id``, ``shingles``)."""
     elements = sets.select("id", F.explode("shingles").alias("shingle"))
     # An element that no other set has can't be in common.
     alone = elements.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id")).where("n = 1")
     alone = alone.groupBy("id").agg(F.count(F.lit(1)).alias("alone"))
     size = F.size("shingles")
     members = stage_table(
-        sets.join(alone, "id", "left")
+        sets.join(chosen.join(alone, "id", "left"), "id")
         .select("id", "shingles", size.alias("size"), (size - F.coalesce("alone", F.lit(0))).alias("common"))
         .where(100 * F.col("common") >= percent * F.col("size")),
         "similar-sets",
@@ -378,24 +405,24 @@ def near_duplicates(
     source = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     sizes = stage_table(linkable_documents(source, shingle, percent), "linkable")
 
+    equal = stage_table(sizes.where("linkable").groupBy("digest").agg(F.min("id").alias("first")), "equal-sets")
+    chosen = equal.select(F.col("first").alias("id"))
+    may_be_chosen = hash_filter(chosen.select(F.xxhash64("id").alias("key")))
+
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 2 << 20):
+        wanted = (x.filter(pa.array(may_be_chosen(x.column(2).to_numpy()))) for x in batches)
+        for batch in slices(wanted, "text", 2 << 20):
             shingles, offsets = shingle_sets(batch.column(1), shingle)
             lists = pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(shingles.view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["id", "shingles"])
 
-    candidates = source.join(sizes.where("linkable").select("id"), "id", "left_semi")
-    sets = stage_table(
-        candidates.mapInArrow(collect, "id bigint, shingles array<bigint>")
-        .withColumn("whole", F.sha2(F.array_join(F.transform("shingles", lambda x: F.hex(x)), ","), 256)),
-        "shingle-sets",
-    )
-    equal = stage_table(sets.groupBy("whole").agg(F.min("id").alias("first")), "equal-sets")
-    distinct_sets = sets.join(equal.select(F.col("first").alias("id")), "id", "left_semi").select("id", "shingles")
-    parts = connected_components(similar_links(distinct_sets, percent))
+    keyed = source.select("id", "text", F.xxhash64("id").alias("key"))
+    sets = stage_table(keyed.mapInArrow(collect, "id bigint, shingles array<bigint>"), "shingle-sets")
+    parts = connected_components(similar_links(sets, chosen, percent))
     members = (
-        sets.select("id", "whole")
-        .join(equal, "whole")
+        sizes.where("linkable")
+        .select("id", "digest")
+        .join(equal, "digest")
         .join(parts.withColumnRenamed("id", "first"), "first", "left")
         .select("id", F.coalesce("component", "first").alias("component"))
     )
