@@ -8,7 +8,7 @@ from phrasestats.plans.collocations import count_lines, extract_collocations, sc
 from phrasestats.sources.stoplists import read_stop_list_files
 from phrasestats.operators.stopwords import merge_stop_words
 
-from conftest import make_lines, make_stops
+from line_tables import make_lines, make_stops
 
 # A small made-up corpus: (ngram, year, count).
 CORPUS = [

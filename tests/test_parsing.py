@@ -6,7 +6,7 @@ from phrasestats.operators.records import (
 )
 from phrasestats.sources.lines import tag_source
 
-from conftest import make_lines
+from line_tables import make_lines
 
 # Made-up raw lines covering every parsing rule, with what each becomes.
 ACCEPTED = {
