@@ -8,6 +8,10 @@ would only be more).  The number of parts follows the size of the set in
 bands of powers of two; a set near a band's lower end also has the signatures
 of the band below, so similar sets always share a band.
 
+Empty parts have no signature.  Similar sets that agree in no other part have
+differing elements in each filled one, so both fill no more parts than they
+can have such elements.  Sets that fill so few also sign each element.
+
 1. Signatures are dealt out and counted.  A set that shares fewer signatures
    with any other than a similar pair must is done: it has no links.  Few
    documents are left.
@@ -92,10 +96,11 @@ def unpack_numbers(data: bytes) -> np.ndarray:
 
 
 def signatures(shingles: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Signatures of sets, the number of the (set, band) that each belongs to, and per number its set and least agreement.
+    """Signatures of sets, the number of the group that each belongs to, and per number its set and least agreement.
 
-    A set shares at least that many of the band's signatures with any set that
-    is similar to it and has this band.
+    A set's groups are its filled parts in each of its bands, and its single
+    elements for a band in which it fills few parts.  Similar sets have a group
+    in common of which each shares at least its least agreement with the other.
     """
     size = np.diff(offsets)
     band = np.frexp(np.maximum(size, 1))[1] - 1
@@ -116,7 +121,15 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray, percent: int) -> tuple
     marks = _mix(sums[filled] ^ _mix((filled - base[number]).astype(np.uint64) * np.uint64(64) + band[number].astype(np.uint64)))
     # Each differing element can spoil one part.
     need = np.bincount(number, minlength=len(owner)) - most_differing(length, percent)
-    return marks, number, owner, np.maximum(1, need)
+    few = np.flatnonzero(need < 1)
+    length = length[few]
+    ends = np.cumsum(length)
+    at = np.repeat(offsets[owner[few]] - (ends - length), length) + np.arange(length.sum())
+    single = _mix(shingles[at] ^ np.uint64(0x5851F42D4C957F2D)) ^ _mix(~np.repeat(band[few], length).astype(np.uint64))
+    marks = np.append(marks, _mix(single))
+    number = np.append(number, np.repeat(len(owner) + np.arange(len(few)), length))
+    need = np.append(need, length - most_differing(length, percent))
+    return marks, number, np.append(owner, owner[few]), np.maximum(1, need)
 
 
 def most_differing(size, percent: int):

@@ -72,5 +72,18 @@ def test_chains_of_near_copies(spark, seed):
     assert check(docs.repartition(3)) > 100
 
 
+@pytest.mark.parametrize("n_words, added, replaced", [(7, 1, 0), (10, 2, 0), (11, 0, 1)])
+def test_short_texts_at_the_limit(spark, n_words, added, replaced):
+    """Pairs of short texts of which exactly 75% is in common, so few parts of their sets can agree."""
+    rng = random.Random(n_words)
+    word = lambda: "".join(rng.choices(string.ascii_lowercase, k=8))
+    texts = []
+    for _ in range(3000):
+        text = [word() for _ in range(n_words)]
+        texts += [text, text[: n_words - replaced] + [word() for _ in range(added + replaced)]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    assert check(docs.repartition(3)) == 3000
+
+
 def test_no_rows(no_docs):
     assert near_duplicates(no_docs).count() == 0
