@@ -179,21 +179,23 @@ def fit_language_model(
 ) -> LanguageModel:
     """Fit the field on labelled texts; rows with a null label or text are left out.
 
-    The sample is bounded: ``texts_per_language`` texts of each language,
-    chosen by a hash of the text, and from each a stretch of
+    The sample is bounded: ``texts_per_language`` different texts of each
+    language, chosen by a hash of the text, and from each a stretch of
     ``chars_per_text`` characters from anywhere in it.  Stretches of
     different languages are joined into sequences, from which the field
     learns how often text switches.
     """
     text, hashed = F.col(text_col), F.xxhash64(text_col)
     start = F.pmod(hashed, F.greatest(F.lit(1), F.length(text) - chars_per_text + 1)).cast("int") + 1
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "text"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    labelled = labelled.where(F.col(lang_col).isNotNull() & text.isNotNull())
+    texts = labelled.select(F.col(lang_col).alias("lang"), hashed.alias("hash"), F.substring(text, start, F.lit(chars_per_text)).alias("text"))
+    # Copies are dropped by their hashes alone, so that no text is shuffled for it.
+    chosen = texts.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= texts_per_language)
     sample = (
-        labelled.where(F.col(lang_col).isNotNull() & text.isNotNull())
-        .select(F.col(lang_col).alias("lang"), hashed.alias("hash"), F.substring(text, start, F.lit(chars_per_text)).alias("text"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= texts_per_language)
-        .orderBy("hash", "lang", "text")
+        texts.join(F.broadcast(chosen.drop("rank")), ["lang", "hash"])
+        .dropDuplicates(["lang", "hash"])
+        .orderBy("hash", "lang")
         .select("lang", "text")
         .collect()
     )

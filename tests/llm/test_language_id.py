@@ -40,6 +40,12 @@ def test_nothing_to_learn_from(no_docs, odd_docs):
     assert predict_languages(no_docs, fit_language_model(no_docs)).count() == 0
 
 
+def test_copies_take_no_places_in_the_sample(documents):
+    once = fit_language_model(documents, texts_per_language=10, rounds=2)
+    often = fit_language_model(documents.union(documents).union(documents), texts_per_language=10, rounds=2)
+    assert once.index == often.index and np.array_equal(once.weights, often.weights)
+
+
 def test_forward_backward_sums_over_all_labelings():
     rng = np.random.default_rng(1)
     scores, moves, numbers = rng.normal(size=(5, 3)), rng.normal(size=(3, 3)), np.array([4, 0, 2, 2, 1])
