@@ -21,7 +21,7 @@ from phrasestats.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a recognisable language go; mixed ones stay."""
+    """Documents without a recognisable language go; mixed ones stay, and so do all with letters if none is labelled."""
     return keep_recognized(docs, fit_language_model(docs))
 
 

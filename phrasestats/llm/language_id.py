@@ -283,18 +283,28 @@ def best_language(model: LanguageModel, column: pa.Array) -> tuple[list[str], np
     return names, np.clip(mean.max(1), 0, 1), mean
 
 
+def have_letters(column: pa.Array) -> list[bool]:
+    """Whether each text has a letter; a null text has none."""
+    texts = column.cast(pa.large_binary()).to_pylist()
+    return [any(map(str.isalpha, (x or b"").decode(errors="replace"))) for x in texts]
+
+
 def keep_recognized(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.0, text_col: str = "text"
 ) -> DataFrame:
     """The documents, with all their columns, whose language is recognised with ``min_score`` or more.
 
     By default only texts without letters go.  A text in two known languages
-    has a score near a half, so a higher limit drops such texts too.
+    has a score near a half, so a higher limit drops such texts too.  If the
+    model knows no language, every text with a letter stays, whatever the limit.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_col):
+            if not shared.value.languages:
+                yield batch.filter(pa.array(have_letters(batch.column(text_col)), pa.bool_()))
+                continue
             names, score, _ = best_language(shared.value, batch.column(text_col))
             yield batch.filter(pa.array((score >= min_score) & (np.array(names) != UNKNOWN)))
 

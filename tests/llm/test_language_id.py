@@ -46,6 +46,13 @@ def test_copies_take_no_places_in_the_sample(documents):
     assert once.index == often.index and np.array_equal(once.weights, often.weights)
 
 
+@pytest.mark.parametrize("min_score", [0.0, 0.5])
+def test_texts_with_letters_stay_if_no_language_is_known(no_docs, odd_docs, min_score):
+    kept = keep_recognized(odd_docs, fit_language_model(no_docs), min_score)
+    want = {r.doc_id for r in odd_docs.collect() if any(c.isalpha() for c in r.text or "")}
+    assert {r.doc_id for r in kept.collect()} == want
+
+
 def test_forward_backward_sums_over_all_labelings():
     rng = np.random.default_rng(1)
     scores, moves, numbers = rng.normal(size=(5, 3)), rng.normal(size=(3, 3)), np.array([4, 0, 2, 2, 1])
