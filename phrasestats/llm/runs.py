@@ -1,8 +1,8 @@
 """Ready-made runs of the corpus operators over a folder of tables.
 
 Each function takes a session and a folder with ``documents.parquet``,
-``benchmark.parquet`` and ``conversations.parquet``, applies one operator to
-the whole table and returns one row per document (or conversation).
+``benchmark.parquet``, ``conversations.parquet`` and ``embeddings.parquet``,
+applies one operator to the whole table and returns its result in plain columns.
 """
 
 from __future__ import annotations
@@ -18,11 +18,14 @@ from phrasestats.llm import (
     language_id,
     line_dedup,
     near_duplicates,
+    packing,
     phrase_index,
     repeated_text,
     segmentation,
     token_counts,
     token_records,
+    vector_codes,
+    whitening,
 )
 from phrasestats.session import fresh_dir
 from phrasestats.sources.tables import read_table
@@ -114,3 +117,35 @@ def document_segmentations(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str, size: int = 1024, end_id: int = 2) -> DataFrame:
+    """Where every document's pieces lie in training sequences of ``size`` tokens."""
+    packed = packing.pack_documents(read_table(spark, base_dir, "documents"), _vocabulary("byte_bpe_50k.json"), end_id, size)
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The eight leading whitened components of every embedding, a row for each.
+
+    ``deviation`` is null where it is beyond 64 bits.
+    """
+    white = whitening.whiten(read_table(spark, base_dir, "embeddings"), scale=1024, shift=100_000)
+    parts = F.posexplode(F.arrays_zip(F.col("z").alias("z"), F.col("explained").alias("share"))).alias("at", "part")
+    return white.select("vec_id", "n", "deviation", "identity_error", parts).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        F.col("deviation").try_cast("bigint").alias("deviation"),
+        F.col("part.z").alias("whitened"),
+        F.col("part.share").alias("explained"),
+        "identity_error",
+    )
+
+
+def embedding_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding's eight-byte code, with its error and that of its label."""
+    codes = vector_codes.vector_codes(read_table(spark, base_dir, "embeddings"))
+    return codes.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", "codebooks_sha256")

@@ -134,7 +134,8 @@ class PieceEncoder(TokenizerMemory):
         return ids, np.append(0, ends)[np.searchsorted(starts, offsets)]
 
 
-def _encoder(tokenizer_file: str) -> PieceEncoder:
+def token_encoder(tokenizer_file: str) -> PieceEncoder:
+    """This worker's encoder for a vocabulary file."""
     if tokenizer_file not in _workers:
         _workers[tokenizer_file] = PieceEncoder(tokenizer_file)
     return _workers[tokenizer_file]
@@ -159,7 +160,7 @@ def write_token_records(
     name = share_file(docs, tokenizer_file)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, rows = _encoder(SparkFiles.get(name)), []
+        encode, rows = token_encoder(SparkFiles.get(name)), []
         file = f"part-{TaskContext.get().partitionId():06d}.records"
 
         def records(out) -> None:
