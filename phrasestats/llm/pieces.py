@@ -37,8 +37,8 @@ def share_file(df: DataFrame, path: str) -> str:
 class PieceMemory:
     """Numbers for pieces of text; subclasses keep what they learn about each number."""
 
-    def __init__(self, limit: int = 1_500_000):
-        self.limit = limit
+    def __init__(self, limit: int = 1_500_000, ids_limit: int = 16_000_000):
+        self.limit, self.ids_limit = limit, ids_limit
         self.forget()
 
     def forget(self) -> None:
@@ -48,11 +48,16 @@ class PieceMemory:
         """Encode the next pieces and keep what is needed of them."""
         raise NotImplementedError
 
+    def n_ids(self) -> int:
+        """Token ids held; a few long pieces, such as pages without white space, can have as many as all words."""
+        return 0
+
     def numbers(self, pieces: pa.Array) -> np.ndarray:
         """The number of each of some distinct pieces; new ones are learned."""
         hashed = hash_pieces(pieces)
         found = self._find(hashed)
-        if len(self.hashes) + np.count_nonzero(found < 0) > self.limit and len(self.hashes):
+        full = len(self.hashes) + np.count_nonzero(found < 0) > self.limit or self.n_ids() > self.ids_limit
+        if full and len(self.hashes):
             self.forget()
             found = self._find(hashed)
         new = found < 0

@@ -10,8 +10,10 @@ starts.  The parts come again and again, so a worker searches each only once,
 and a text's next best segmentations are those that change the parts with the
 smallest loss.
 
-A segmentation's score is the sum of its pieces' scores in the model.  A
-character that the model lacks is spelled in byte pieces.
+A segmentation's score is the sum of its pieces' log-probabilities.  A model
+made by merging pairs (BPE) has merge ranks instead, whose sum would favour
+short pieces; there, a piece's probability follows from its rank by Zipf's
+law.  A character that the model lacks is spelled in byte pieces.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -33,11 +36,15 @@ from phrasestats.llm.pieces import PieceMemory, share_file
 SPACE = "▁"
 #: What a spelled character costs beyond the model's rarest piece.
 SPELLING_COST = 10.0
+#: Ranks from which on pieces get rarer in proportion to their rank.
+FIRST_RANKS = 100
+#: Longer parts hardly come again, and what is found in them takes much memory.
+LONGEST_REMEMBERED = 40
 _workers: dict[str, "Segmenter"] = {}
 
 
-class Segmenter(PieceMemory):
-    """Segmentations under one model, remembered by this worker."""
+class Model:
+    """A SentencePiece model's pieces, as text and as bytes."""
 
     def __init__(self, model_file: str):
         from sentencepiece import SentencePieceProcessor
@@ -46,7 +53,6 @@ class Segmenter(PieceMemory):
         size = model.get_piece_size()
         self.spelled = {}
         self.forms = [b""] * size
-        self.known: dict[str, tuple[float, int] | None] = {}
         plain = []
         for i in range(size):
             piece = model.id_to_piece(i)
@@ -57,6 +63,31 @@ class Segmenter(PieceMemory):
                 piece = piece.replace(SPACE, " ")
                 self.forms[i] = piece.encode()
                 plain.append((piece, model.get_score(i), i))
+        self.plain = [(piece, score, i) for (piece, _, i), score in zip(plain, log_probabilities([s for _, s, _ in plain]))]
+
+
+def log_probabilities(scores: list[float]) -> list[float]:
+    """A model's scores, or what follows from them if they are ranks: 0, -1, -2 and so on.
+
+    They are rounded to binary fractions whose sums are exact.  Otherwise,
+    equally good segmentations would differ by rounding errors, and a search
+    would look at all of them.
+    """
+    given = np.array(scores)
+    usual = given > -1e8  # pieces that users added have very low scores
+    if np.all(given[usual] == np.round(given[usual])) and len(np.unique(given[usual])) == usual.sum():
+        weights = 1 / (FIRST_RANKS - given[usual])
+        given[usual] = np.log(weights / weights.sum())
+    return (np.round(given * (1 << 20)) / (1 << 20)).tolist()
+
+
+class Segmenter(PieceMemory):
+    """Segmentations under one model, remembered by this worker."""
+
+    def __init__(self, model_file: str):
+        model = Model(model_file)
+        self.spelled, self.forms, plain = model.spelled, model.forms, model.plain
+        self.known: dict[str, tuple[float, int] | None] = {}
         self.rare = min((score for _, score, _ in plain if score > -1e8), default=0.0) - SPELLING_COST
         # All beginnings of pieces, so that a search knows when no longer piece can match.
         for piece, _, _ in plain:
@@ -68,16 +99,20 @@ class Segmenter(PieceMemory):
             for a, b in itertools.pairwise(form):
                 self.joined[a, b] = True
         self.joined[0x80:, 0x80:] = True
-        self.lengths = np.array([len(x) for x in self.forms])
-        self.bytes = np.frombuffer(b"".join(self.forms), np.uint8)
-        self.best = lru_cache(20_000)(self._best)
-        super().__init__()
+        self._remembered = lru_cache(20_000)(self._best)
+        super().__init__(500_000, 4_000_000)
 
     def forget(self) -> None:
         super().forget()
         self.ids, self.starts = np.zeros(1 << 16, np.int32), np.zeros(1, np.int64)
         self.scores, self.losses = np.zeros(0), np.zeros(0)
 
+    def n_ids(self) -> int:
+        return int(self.starts[-1])
+
+    def best(self, text: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
+        return (self._remembered if len(text) <= LONGEST_REMEMBERED else self._best)(text, n)
+
     def _best(self, text: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best segmentations of one part, best first: score and piece ids."""
         known, size = self.known, len(text)
@@ -156,17 +191,6 @@ class Segmenter(PieceMemory):
             ranked.append(_combine(float(self.scores[numbers[a:b]].sum()), options, n))
         return ids, ends[first], ranked
 
-    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """The texts of id sequences that lie end to end."""
-        sizes = self.lengths[ids]
-        begin, ends = np.append(0, np.cumsum(self.lengths))[ids], np.append(0, np.cumsum(sizes))
-        data = self.bytes[np.repeat(begin - ends[:-1], sizes) + np.arange(ends[-1])]
-        offsets = ends[offsets]
-        full = np.diff(offsets) > 0
-        data = np.delete(data, offsets[:-1][full])
-        offsets = offsets - np.append(0, np.cumsum(full))
-        return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)]).cast(pa.string())
-
 
 def _least(values: np.ndarray, n: int) -> np.ndarray:
     """Places of the ``n`` smallest values, the first of equals."""
@@ -219,12 +243,19 @@ def encode(docs: DataFrame, model_file: str, n: int = 4, id_col: str = "doc_id",
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """Add ``text``, decoded from ``ids``, which may also be another model user's; null ids count as empty."""
-    name = share_file(encoded, model_file)
+    forms = Model(model_file).forms
+    lengths, every = np.array([len(x) for x in forms]), np.frombuffer(b"".join(forms), np.uint8)
+    begins = np.cumsum(lengths) - lengths
 
     @F.pandas_udf("string")
     def text(ids):
         sizes = ids.map(lambda x: 0 if x is None else len(x)).to_numpy(np.int64)
         flat = np.concatenate([np.zeros(0, np.int64), *(x for x in ids if x is not None)]).astype(np.int64)
-        return _segmenter(SparkFiles.get(name)).decode(flat, np.append(0, np.cumsum(sizes))).to_pandas()
+        own = lengths[flat]
+        ends = np.append(0, np.cumsum(own))
+        data = every[np.repeat(begins[flat] - ends[:-1], own) + np.arange(ends[-1])].tobytes()
+        ends = ends[np.append(0, np.cumsum(sizes))]
+        # The space before each text isn't part of it.
+        return pd.Series([data[a + 1 : b].decode() for a, b in itertools.pairwise(ends)])
 
     return encoded.withColumn("text", text("ids"))

@@ -112,6 +112,9 @@ class PieceEncoder(TokenizerMemory):
         self.ids = np.zeros(1 << 16, f"u{self.width}")
         self.starts = np.zeros(1, np.int64)
 
+    def n_ids(self) -> int:
+        return int(self.starts[-1])
+
     def learn(self, texts: list[str]) -> None:
         ids = self.encode(texts)
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))

@@ -1,8 +1,9 @@
 import os
 import random
 
+import numpy as np
 import pytest
-from phrasestats.llm.segmentation import Segmenter, decode, encode
+from phrasestats.llm.segmentation import Segmenter, decode, encode, log_probabilities
 from small_texts import texts_of
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -47,3 +48,32 @@ def test_round_trip(table, request):
     rows = decode(encode(docs, MODEL), MODEL).collect()
     assert {r.doc_id: r.text for r in rows} == texts_of(docs)
     assert all(a.score >= b.score for r in rows for a, b in zip(r.ranked, r.ranked[1:]))
+
+
+def test_scores_that_are_ranks_favour_whole_words(segmenter):
+    [(_, ids)] = segmenter.best(" government", 1)
+    assert segmenter.forms[ids[0]] == b" government"
+    assert log_probabilities([-1.5, -2.5]) == [-1.5, -2.5]
+
+
+def test_most_ids_are_those_of_the_library(segmenter, documents):
+    import pyarrow as pa
+    from sentencepiece import SentencePieceProcessor
+
+    library, texts = SentencePieceProcessor(model_file=MODEL), [t for t in texts_of(documents).values() if t]
+    ids, offsets, _ = segmenter.segment(pa.array(texts), 1)
+
+    def ends(own):
+        return set(zip(np.cumsum([len(segmenter.forms[i]) for i in own]).tolist(), own))
+
+    pairs = [(ends(ids[a:b].tolist()), ends(library.encode(t))) for t, a, b in zip(texts, offsets, offsets[1:])]
+    assert sum(len(a & b) for a, b in pairs) > 0.8 * sum(len(b) for _, b in pairs)
+
+
+def test_long_parts_are_not_kept(segmenter):
+    import pyarrow as pa
+
+    segmenter.ids_limit = 1000
+    for i in range(5):
+        segmenter.segment(pa.array([chr(0x4E00 + i) * 3000]), 2)
+        assert segmenter.n_ids() <= 1000 + 3 * 3001
