@@ -10,7 +10,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -126,6 +127,27 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else os.fspath(path)
 
 
+#: Folders that ``stage_table`` wrote within the current ``stage_result``.
+_on_the_way: ContextVar[list[str] | None] = ContextVar("on_the_way", default=None)
+
+
+def stage_result(spark: SparkSession, make: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Stage the table that ``make`` returns, and delete the tables staged on the way to it.
+
+    For steps whose result is small beside what they had to write for it.
+    """
+    made: list[str] = []
+    token = _on_the_way.set(made)
+    try:
+        result = stage_table(make(), label)
+        made.pop()
+    finally:
+        _on_the_way.reset(token)
+        for path in made:
+            delete_own_path(spark, path)
+    return result
+
+
 def stage_table(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.
 
@@ -138,5 +160,7 @@ def stage_table(df: DataFrame, label: str, partition_by: Sequence[str] = ()) ->
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if (made := _on_the_way.get()) is not None:
+        made.append(path)
     writer.parquet(path)
     return spark.read.parquet(path)
