@@ -72,9 +72,9 @@ def hash_filter(hashes: DataFrame, times: int = 1, bits_per_row: int = 16, max_b
     return passes
 
 
-def repeated_filter(hashes: DataFrame, bits_per_row: int = 16, max_bits: int = 1 << 30):
-    """A test, as a function of a 64-bit hash column, for hashes that may occur more than once."""
-    passes = hash_filter(hashes, 2, bits_per_row, max_bits)
+def repeated_filter(hashes: DataFrame, bits_per_row: int = 16, max_bits: int = 1 << 30, times: int = 2):
+    """A test, as a function of a 64-bit hash column, for hashes that may occur ``times`` times or more."""
+    passes = hash_filter(hashes, times, bits_per_row, max_bits)
 
     @F.pandas_udf("boolean")
     def maybe_repeated(key: pd.Series) -> pd.Series:
@@ -134,3 +134,15 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .agg(F.min_by("_row", F.struct(F.col("_id").isNull(), F.col("_id"))).alias("_row"))
     )
     return marked.where(~F.col("_maybe")).select("_row.*").unionByName(first.select("_row.*"))
+
+
+def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The documents whose id is not in ``dropped`` (one column of that name); null ids stay.
+
+    Documents that a Bloom filter of the dropped ids rules out pass straight
+    through; only the rest are joined, so hardly any text is shuffled.
+    """
+    maybe = repeated_filter(dropped.select(F.xxhash64(id_col).alias("key")), times=1)(F.xxhash64(id_col))
+    marked = docs.withColumn("_maybe", maybe)
+    rest = marked.where("_maybe").join(dropped, id_col, "left_anti")
+    return marked.where(~F.col("_maybe")).unionByName(rest).select(docs.columns)

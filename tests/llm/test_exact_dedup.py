@@ -45,3 +45,11 @@ def test_saturated_filter_misses_nothing(documents, monkeypatch):
 def test_no_rows(no_docs):
     assert exact_duplicates(no_docs).count() == 0
     assert drop_exact_duplicates(no_docs).count() == 0
+
+
+def test_documents_without_some_ids(spark):
+    docs = spark.createDataFrame([(1, "a", 0), (2, "b", 0), (2, "b", 1), (None, "c", 0)], "doc_id long, text string, _x int")
+    dropped = spark.createDataFrame([(2,), (7,), (None,)], "doc_id long")
+    left = exact_dedup.without_ids(docs, dropped)
+    assert left.columns == docs.columns and {r.text for r in left.collect()} == {"a", "c"}
+    assert exact_dedup.without_ids(docs, dropped.limit(0)).count() == 4
