@@ -11,12 +11,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phrasestats.llm.exact_dedup import drop_exact_duplicates
+from phrasestats.llm.exact_dedup import drop_exact_duplicates, without_ids
 from phrasestats.llm.language_id import fit_language_model, keep_recognized
 from phrasestats.llm.near_duplicates import near_duplicates
 from phrasestats.llm.phrase_index import contamination
 from phrasestats.llm.segmentation import encode
-from phrasestats.session import stage_table
+from phrasestats.session import stage_result, stage_table
 from phrasestats.sources.tables import read_table
 
 
@@ -32,14 +32,15 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies stays: the one with the smallest id."""
-    groups = stage_table(near_duplicates(docs), "near-copies")
-    return docs.join(groups.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = stage_result(spark, lambda: near_duplicates(docs).where("component_id != doc_id").select("doc_id"), "near-copies")
+    return without_ids(docs, copies)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which a twentieth or more is benchmark text go."""
-    found = stage_table(contamination(docs, read_table(spark, sf_dir, "benchmark")), "contamination")
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    items = read_table(spark, sf_dir, "benchmark")
+    found = stage_result(spark, lambda: contamination(docs, items).where("contaminated").select("doc_id"), "contaminated")
+    return without_ids(docs, found)
 
 
 def segment(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
