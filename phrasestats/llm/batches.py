@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: The ASCII white space that separates words: space and \t \n \v \f \r.
 BLANKS = bytes([0x20, *range(0x09, 0x0E)])
@@ -56,6 +57,15 @@ def slices(
             start = stop
 
 
+def bound_batches(spark: SparkSession, size: int = SLICE_BYTES) -> None:
+    """Let Spark hand about ``size`` bytes at a time to Python from now on.
+
+    By default it hands over 10,000 rows, which are hundreds of megabytes when
+    texts are long, held by both the JVM and Python.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def byte_set(members: bytes) -> np.ndarray:
     """A 256-entry table that is true for the given bytes."""
     table = np.zeros(256, bool)

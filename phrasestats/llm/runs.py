@@ -27,6 +27,7 @@ from phrasestats.llm import (
     vector_codes,
     whitening,
 )
+from phrasestats.llm.batches import bound_batches
 from phrasestats.session import fresh_dir, stage_table
 from phrasestats.sources.tables import read_table
 
@@ -105,6 +106,7 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_segmentations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's four best segmentations, and a digest of the text decoded from the best."""
     model = _vocabulary("piece_bpe_32k.model")
+    bound_batches(spark)
     # Written first, so that no executor runs the Python workers of both steps at once.
     encoded = stage_table(segmentation.encode(read_table(spark, base_dir, "documents"), model), "segmented")
     return segmentation.decode(encoded, model).select(

@@ -24,7 +24,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -100,7 +99,7 @@ class Segmenter(PieceMemory):
                 self.joined[a, b] = True
         self.joined[0x80:, 0x80:] = True
         self._remembered = lru_cache(20_000)(self._best)
-        super().__init__(500_000, 4_000_000)
+        super().__init__(ids_limit=8_000_000)
 
     def forget(self) -> None:
         super().forget()
@@ -244,18 +243,10 @@ def encode(docs: DataFrame, model_file: str, n: int = 4, id_col: str = "doc_id",
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """Add ``text``, decoded from ``ids``, which may also be another model user's; null ids count as empty."""
     forms = Model(model_file).forms
-    lengths, every = np.array([len(x) for x in forms]), np.frombuffer(b"".join(forms), np.uint8)
-    begins = np.cumsum(lengths) - lengths
 
     @F.pandas_udf("string")
     def text(ids):
-        sizes = ids.map(lambda x: 0 if x is None else len(x)).to_numpy(np.int64)
-        flat = np.concatenate([np.zeros(0, np.int64), *(x for x in ids if x is not None)]).astype(np.int64)
-        own = lengths[flat]
-        ends = np.append(0, np.cumsum(own))
-        data = every[np.repeat(begins[flat] - ends[:-1], own) + np.arange(ends[-1])].tobytes()
-        ends = ends[np.append(0, np.cumsum(sizes))]
         # The space before each text isn't part of it.
-        return pd.Series([data[a + 1 : b].decode() for a, b in itertools.pairwise(ends)])
+        return ids.map(lambda own: "" if own is None else b"".join([forms[i] for i in own.tolist()]).decode()[1:])
 
     return encoded.withColumn("text", text("ids"))
