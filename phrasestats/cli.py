@@ -3,9 +3,11 @@
 Usage::
 
     python -m phrasestats.cli ONEGRAM_DIR TWOGRAM_DIR OUTPUT_DIR \\
-        --stop eng-us=/lists/eng-stopwords.txt --stop heb=/lists/heb.txt [--overwrite]
+        --stop eng-us=/lists/eng-stopwords.txt --stop heb=/lists/heb.txt \\
+        [--format sequence] [--overwrite]
 
-The count folders hold text files laid out as ``<corpus>/<n>gram/<file>``.
+The count folders hold text files or SequenceFiles, the format of published
+n-gram releases, laid out as ``<corpus>/<n>gram/<file>``.
 Which folder holds which file set does not matter: every line is classed by
 its own word count.  The report has one folder per corpus and one line per
 ranked pair, ``decade<TAB>w1 w2<TAB>llr``, each decade's lines in rank
@@ -25,9 +27,11 @@ from pyspark.sql import SparkSession
 
 from phrasestats.plans.collocations import extract_collocations
 from phrasestats.sinks.text import OutputExistsError, check_output, write_report
-from phrasestats.sources.lines import read_count_files
+from phrasestats.sources.lines import read_count_files, read_sequence_files
 from phrasestats.sources.stoplists import read_stop_list_files
 
+READERS = {"text": read_count_files, "sequence": read_sequence_files}
+
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="phrasestats", description=__doc__.split("\n\n")[0])
@@ -38,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
         "--stop", action="append", required=True, metavar="CORPUS=PATH",
         help="a stop-list file for a corpus; repeat for more lists",
     )
+    p.add_argument("--format", choices=sorted(READERS), default="text", help="what the count files are")
     p.add_argument("--top", type=int, default=100, help="pairs per corpus and decade")
     p.add_argument("--overwrite", action="store_true", help="replace an existing report")
     return p
@@ -56,9 +61,8 @@ def _stop_lists(specs: Sequence[str]) -> dict[str, list[str]]:
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the job for parsed arguments; raises on any failure."""
     check_output(spark, args.output, args.overwrite)
-    lines = read_count_files(spark, args.onegrams, 1).unionByName(
-        read_count_files(spark, args.twograms, 2)
-    )
+    read = READERS[args.format]
+    lines = read(spark, args.onegrams, 1).unionByName(read(spark, args.twograms, 2))
     stop_lists = read_stop_list_files(spark, _stop_lists(args.stop))
     # Reading every list up front makes an unreadable list fail before any work.
     stop_lists.count()

@@ -85,6 +85,14 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def report_pairs(report: DataFrame) -> DataFrame:
+    """Report lines taken apart: (corpus, decade, rank, phrase, llr)."""
+    parts = F.split("line", "\t", -1)
+    return report.select(
+        "corpus", "decade", "rank", F.get(parts, 1).alias("phrase"), F.get(parts, 2).cast("double").alias("llr")
+    )
+
+
 def scored_stage_lines(scored: DataFrame) -> DataFrame:
     """(corpus, line) with line = decade TAB llr TAB 'w1 w2', the scored-pair stage layout."""
     return scored.select(

@@ -7,7 +7,7 @@ the parser classes each line by its own word count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasestats.sources.tables import read_table
@@ -35,6 +35,19 @@ def read_line_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _placed_lines(df: DataFrame, file_path: Column, landed_at: Column, source_arity: int) -> DataFrame:
+    """Lines with what their file's place says: ``<corpus>/<n>gram/<file>`` at the end of its path."""
+    tail = F.regexp_extract(file_path, r"([^/]+/[^/]+/[^/]+)$", 1)
+    return df.select(
+        tail.alias("src_file"),
+        F.col("row_key").cast("bigint").alias("row_key"),
+        F.regexp_replace(F.substring_index(tail, "/", 1), r"\Acorpus=", "").alias("corpus"),
+        landed_at.alias("landed_at"),
+        "line",
+        F.lit(source_arity).cast("int").alias("source_arity"),
+    )
+
+
 def read_count_files(spark: SparkSession, path: str, source_arity: int) -> DataFrame:
     """Raw count files stored as plain text under ``<path>/<corpus>/<n>gram/<file>``.
 
@@ -48,35 +61,25 @@ def read_count_files(spark: SparkSession, path: str, source_arity: int) -> DataF
     df = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
     # The path is encoded like a URL, but a plus sign in it is meant as one.
     file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    tail = F.regexp_extract(file_path, r"([^/]+/[^/]+/[^/]+)$", 1)
-    return df.select(
-        tail.alias("src_file"),
-        F.lit(None).cast("bigint").alias("row_key"),
-        F.regexp_replace(F.substring_index(tail, "/", 1), r"\Acorpus=", "").alias("corpus"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("line"),
-        F.lit(source_arity).cast("int").alias("source_arity"),
-    )
+    lines = df.select(F.col("value").alias("line"), F.lit(None).alias("row_key"), "_metadata")
+    return _placed_lines(lines, file_path, F.col("_metadata.file_modification_time"), source_arity)
 
 
-def read_sequence_lines(
-    spark: SparkSession, path: str, corpus: str, source_arity: int
-) -> DataFrame:
+def read_sequence_files(spark: SparkSession, path: str, source_arity: int) -> DataFrame:
     """Raw count files stored as Hadoop SequenceFiles of ``<LongWritable, Text>``.
 
-    SequenceFiles can only be read through the RDD API, so rows pass through
-    Python once; convert them to Parquet with :func:`ingest` when they are
-    read more than once.
+    They lie in the same folders as text files do (see
+    :func:`read_count_files`), and every record keeps its own file's name.
+    A record's key becomes ``row_key``; ``landed_at`` is null, since these
+    files are read without their times.
+
+    Spark reads SequenceFiles only through its RDD API, so rows pass through
+    Python once.  Lines that are read again and again are better converted
+    once, see :func:`phrasestats.plans.ingest.ingest_ngram_lines`.
     """
-    rdd = spark.sparkContext.sequenceFile(
-        path, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text"
-    )
-    df = spark.createDataFrame(rdd, "row_key bigint, line string")
-    return df.select(
-        F.lit(path).alias("src_file"),
-        "row_key",
-        F.lit(corpus).alias("corpus"),
-        F.current_timestamp().alias("landed_at"),
-        "line",
-        F.lit(source_arity).cast("int").alias("source_arity"),
+    records = spark.sparkContext.sequenceFile(
+        f"{path.rstrip('/')}/*/*/*", "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text"
     )
+    # A task reads a piece of one file, whose name Spark keeps while the task runs.
+    lines = spark.createDataFrame(records, "row_key bigint, line string", verifySchema=False)
+    return _placed_lines(lines, F.input_file_name(), F.lit(None).cast("timestamp"), source_arity)
