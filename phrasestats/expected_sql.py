@@ -523,3 +523,33 @@ SELECT corpus, source_arity, CAST(date_trunc('hour', landed_at) AS TIMESTAMP) AS
 FROM classified GROUP BY ALL"""
 
 ALL["streaming_landing_monitor"] = STREAMING_LANDING_MONITOR_SQL
+
+
+#: Files held whole by an earlier one; {match} are further columns that tell rows apart.
+_REDELIVERED = """
+WITH lines AS (SELECT 1 AS source_arity, * FROM onegram_lines UNION ALL SELECT 2, * FROM twogram_lines),
+file_rows AS (SELECT DISTINCT source_arity, src_file, row_key, line{match} FROM lines),
+files AS (
+    SELECT source_arity, src_file, landed_at, n FROM
+        (SELECT source_arity, src_file, min(landed_at) AS landed_at FROM lines GROUP BY ALL)
+        JOIN (SELECT source_arity, src_file, count(*) AS n FROM file_rows GROUP BY ALL) USING (source_arity, src_file)),
+shared AS (
+    SELECT a.source_arity, a.src_file, b.src_file AS other, count(*) AS n
+    FROM file_rows a JOIN file_rows b USING (source_arity, row_key, line{match})
+    WHERE a.src_file <> b.src_file GROUP BY ALL),
+redelivered AS (
+    SELECT f.source_arity, f.src_file, arg_min(o.src_file, (o.landed_at, o.src_file)) AS duplicate_of,
+        f.n AS n_lines, arg_min(o.n, (o.landed_at, o.src_file)) AS n_original_lines
+    FROM files f JOIN shared s ON (s.source_arity, s.src_file, s.n) = (f.source_arity, f.src_file, f.n)
+    JOIN files o ON (o.source_arity, o.src_file) = (s.source_arity, s.other)
+    WHERE (o.landed_at, o.src_file) < (f.landed_at, f.src_file) GROUP BY ALL)
+"""
+
+REDELIVERED_FILES_SQL = _REDELIVERED.format(match="") + "SELECT * FROM redelivered"
+
+CLEAN_RELEASE_LINES_SQL = _REDELIVERED.format(match=", corpus") + """
+SELECT DISTINCT ON (source_arity, src_file, row_key) source_arity, src_file, row_key, corpus, landed_at, line
+FROM lines ANTI JOIN redelivered USING (source_arity, src_file)
+ORDER BY source_arity, src_file, row_key, landed_at, corpus, line"""
+
+ALL.update(redelivered_files=REDELIVERED_FILES_SQL, clean_release_lines=CLEAN_RELEASE_LINES_SQL)

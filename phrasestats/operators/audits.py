@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phrasestats.session import stage_table
+
 
 def duplicate_lines_audit(lines: DataFrame) -> DataFrame:
     """Lines (per file set and corpus) that occur in two or more input rows.
@@ -51,44 +55,72 @@ def duplicate_lines_audit(lines: DataFrame) -> DataFrame:
     )
 
 
-def redelivered_files(lines: DataFrame) -> DataFrame:
-    """Files whose set of distinct (row_key, line) equals that of an earlier file.
+def redelivered_files(lines: DataFrame, match: Sequence[str] = ("row_key", "line")) -> DataFrame:
+    """Files whose lines an earlier file of the same file set all holds already.
+
+    A file is its set of distinct rows, told apart by the columns ``match``.
+    Returned are the file, ``duplicate_of`` (the earliest file that holds its
+    set, by landing time and then name), ``n_lines`` (the size of its set) and
+    ``n_original_lines`` (that of the earlier file's).  The two are equal when
+    the re-delivery is complete.
 
-    Each file gets an order-independent fingerprint (its number of distinct
-    rows and two independent 64-bit hash aggregates of them).  Files with
-    equal fingerprints in the same file set are candidate copies of the
-    earliest of them (by landed_at, then src_file); each candidate is then
-    confirmed row by row with an equi-join, so the result is exact.
+    Comparing every file with every other would be far too much.  Files with
+    equal sets are represented by the earliest of them; and a file that holds
+    another one's set also holds its rarest row, so only the holders of that
+    row are compared.  Most files have a row of their own and are done then.
+    Rows are compared by MD5 hashes, so lines themselves are never shuffled.
     """
-    rows = lines.select("source_arity", "src_file", "landed_at", "row_key", "line").distinct()
-    h1 = F.xxhash64("row_key", "line")
-    h2 = F.xxhash64(F.lit("salt"), "line", "row_key")
-    prints = rows.groupBy("source_arity", "src_file").agg(
+    file, other = ["source_arity", "src_file"], "duplicate_of"
+    text = F.to_json(F.struct(*match), {"ignoreNullFields": "false"})
+    rows = lines.select(*file, "landed_at", F.unhex(F.md5(text)).alias("row"))
+    rows = stage_table(rows.groupBy(*file, "row").agg(F.min("landed_at").alias("landed_at")), "file-rows")
+
+    # Files with equal sets, each named by its earliest file.
+    first = F.struct("landed_at", "src_file")
+    files = rows.groupBy(*file).agg(
         F.min("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("n_lines"),
-        F.bit_xor(h1).alias("_f1"),
-        F.sum(h2.cast("decimal(38,0)")).alias("_f2"),
+        F.bit_xor(F.xxhash64("row")).alias("_a"),
+        F.bit_xor(F.xxhash64(F.lit(1), "row")).alias("_b"),
     )
-    same = Window.partitionBy("source_arity", "n_lines", "_f1", "_f2").orderBy(
-        "landed_at", "src_file"
+    same_set = ["source_arity", "n_lines", "_a", "_b"]
+    files = stage_table(files, "files")
+    sets = files.groupBy(*same_set).agg(F.min(first).alias("first"))
+    files = files.join(sets, same_set).select(*file, "landed_at", "n_lines", F.col("first.src_file").alias("first"))
+    firsts = files.where(F.col("src_file") == F.col("first")).select(*file, "landed_at", "n_lines")
+    set_rows = stage_table(rows.drop("landed_at").join(firsts, file), "set-rows")
+
+    # Each set's rarest row, if others hold it too, and the earlier files that hold it.
+    held = set_rows.groupBy("source_arity", "row").agg(F.count(F.lit(1)).alias("holders"))
+    rarest = (
+        set_rows.join(held, ["source_arity", "row"])
+        .groupBy(*file)
+        .agg(F.min(F.struct("holders", "row")).alias("rarest"), F.first("landed_at").alias("landed_at"), F.first("n_lines").alias("n_lines"))
+        .where("rarest.holders > 1")
+        .select("source_arity", "src_file", "landed_at", "n_lines", F.col("rarest.row").alias("row"))
     )
-    candidates = (
-        prints.withColumn("duplicate_of", F.first("src_file").over(same))
-        .where(F.col("duplicate_of") != F.col("src_file"))
-        .select("source_arity", "src_file", "duplicate_of", "n_lines")
+    earlier = set_rows.select(
+        "source_arity", "row", F.col("src_file").alias(other), F.col("landed_at").alias("_landed"), F.col("n_lines").alias("n_original_lines")
     )
-    copy_rows = rows.join(
-        candidates.select("source_arity", "src_file", "duplicate_of"),
-        ["source_arity", "src_file"],
-    ).select("source_arity", "src_file", "duplicate_of", "row_key", "line")
-    original_rows = rows.select(
-        "source_arity", F.col("src_file").alias("duplicate_of"), "row_key", "line"
+    pairs = rarest.join(earlier, ["source_arity", "row"]).where(
+        ((F.col("_landed") < F.col("landed_at")) | (F.col("_landed").eqNullSafe(F.col("landed_at")) & (F.col(other) < F.col("src_file"))))
+        & (F.col("n_original_lines") > F.col("n_lines"))
     )
-    matched = copy_rows.join(
-        original_rows, ["source_arity", "duplicate_of", "row_key", "line"], "inner"
-    ).groupBy("source_arity", "src_file").agg(F.count(F.lit(1)).alias("_matched"))
-    return (
-        candidates.join(matched, ["source_arity", "src_file"])
+    pairs = pairs.select(*file, "n_lines", other, "_landed", "n_original_lines")
+    whole = (
+        pairs.join(set_rows.select(*file, "row"), file)
+        .join(earlier.select("source_arity", other, "row"), ["source_arity", other, "row"])
+        .groupBy(*file, "n_lines", other, "_landed", "n_original_lines")
+        .agg(F.count(F.lit(1)).alias("_matched"))
         .where(F.col("_matched") == F.col("n_lines"))
-        .select("source_arity", "src_file", "duplicate_of", F.col("n_lines").cast("bigint"))
+        .groupBy("source_arity", F.col("src_file").alias("first"))
+        .agg(F.min(F.struct("_landed", other, "n_original_lines")).alias("holder"))
+    )
+    # A set that no earlier file holds was delivered again only by the later files with that same set.
+    found = files.join(whole, ["source_arity", "first"], "left").select(
+        *file,
+        F.coalesce(F.col(f"holder.{other}"), "first").alias(other),
+        "n_lines",
+        F.coalesce("holder.n_original_lines", "n_lines").alias("n_original_lines"),
     )
+    return found.where(F.col(other) != F.col("src_file"))

@@ -26,7 +26,7 @@ from phrasestats.operators.ranking import top_k
 from phrasestats.operators.scores import contingency_table as cells
 from phrasestats.operators.scores import inconsistent_pairs as bad_tables
 from phrasestats.plans import collocations as plan
-from phrasestats.plans import incremental, ingest, staged
+from phrasestats.plans import incremental, ingest, release, staged
 from phrasestats.session import fresh_dir, stage_table
 from phrasestats.sources.lines import read_line_tables
 from phrasestats.sources.stoplists import read_stop_list_table
@@ -283,10 +283,19 @@ def duplicate_lines_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def redelivered_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Files that repeat the line set of an earlier file."""
+    """Files all of whose lines an earlier file holds already."""
     return audits.redelivered_files(_lines(spark, base_dir))
 
 
+def clean_release_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A release without copied rows and re-delivered files, written and read back."""
+    folder = fresh_dir(spark, "clean-release")
+    release.write_clean_release(_lines(spark, base_dir), folder)
+    return release.read_clean_release(spark, folder).select(
+        "source_arity", "src_file", "row_key", "corpus", "landed_at", "line"
+    )
+
+
 # Reviews -----------------------------------------------------------------
 
 
