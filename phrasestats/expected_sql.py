@@ -344,23 +344,6 @@ SELECT source_arity, corpus, line, count(*) AS n_rows, count(DISTINCT src_file)
     count(DISTINCT (src_file, row_key)) = 1 AS same_key
 FROM lines GROUP BY source_arity, corpus, line HAVING count(*) >= 2"""
 
-REDELIVERED_FILES_SQL = "WITH " + _PARSE + """
-, rows_ AS (SELECT DISTINCT source_arity, src_file, landed_at, row_key, line FROM lines),
-files AS (
-    SELECT source_arity, src_file, min(landed_at) AS landed,
-        list(row_key::VARCHAR || chr(9) || line ORDER BY row_key, line) AS content,
-        count(*) AS n_lines
-    FROM rows_ GROUP BY ALL
-)
-SELECT f.source_arity, f.src_file,
-    (SELECT e.src_file FROM files e WHERE e.source_arity = f.source_arity AND e.content = f.content
-        AND (e.landed < f.landed OR (e.landed = f.landed AND e.src_file < f.src_file))
-        ORDER BY e.landed, e.src_file LIMIT 1) AS duplicate_of,
-    f.n_lines
-FROM files f
-WHERE EXISTS (SELECT 1 FROM files e WHERE e.source_arity = f.source_arity AND e.content = f.content
-    AND (e.landed < f.landed OR (e.landed = f.landed AND e.src_file < f.src_file)))"""
-
 _LATEST = r"""
 WITH j AS (
     SELECT *, CASE lower(regexp_replace(verdict, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'))
@@ -553,3 +536,42 @@ FROM lines ANTI JOIN redelivered USING (source_arity, src_file)
 ORDER BY source_arity, src_file, row_key, landed_at, corpus, line"""
 
 ALL.update(redelivered_files=REDELIVERED_FILES_SQL, clean_release_lines=CLEAN_RELEASE_LINES_SQL)
+
+SIMILAR_WORDS_SQL = _with() + """
+, strong AS (SELECT * FROM scored WHERE llr >= 10.83 AND c12 > CAST(c1 AS DOUBLE) * c2 / n),
+contexts AS (
+    SELECT corpus, w1 AS word, 'after' AS side, w2 AS other FROM strong
+    UNION ALL SELECT corpus, w2, 'before', w1 FROM strong),
+sizes AS (SELECT corpus, word, count(*) AS n FROM contexts GROUP BY ALL),
+shared AS (
+    SELECT a.corpus, a.word, b.word AS similar_word, count(*) AS n_shared
+    FROM contexts a JOIN contexts b USING (corpus, side, other)
+    WHERE a.word <> b.word GROUP BY ALL HAVING count(*) >= 2),
+both_ AS (
+    SELECT s.*, n_shared / (a.n + b.n - n_shared) AS similarity FROM shared s
+    JOIN sizes a ON (a.corpus, a.word) = (s.corpus, s.word)
+    JOIN sizes b ON (b.corpus, b.word) = (s.corpus, s.similar_word))
+SELECT corpus, word, CAST(row_number() OVER (PARTITION BY corpus, word
+    ORDER BY n_shared DESC, similarity DESC, similar_word) AS INTEGER) AS rank, similar_word, n_shared, similarity
+FROM both_ QUALIFY rank <= 10"""
+
+COMPARE_PAIR_MEASURES_SQL = _with() + _LATEST.replace("WITH", ",", 1) + """
+, judged AS (
+    SELECT s.*, good FROM scored s JOIN latest USING (corpus, w1, w2)
+    WHERE good IS NOT NULL AND least(c1, c2, c12, n) > 0),
+valued AS (
+    SELECT corpus, good, unnest([
+        {'measure': 'count', 'value': CAST(c12 AS DOUBLE)}, {'measure': 'llr', 'value': llr},
+        {'measure': 'pmi', 'value': log2(CAST(c12 AS DOUBLE) * n / (CAST(c1 AS DOUBLE) * c2))},
+        {'measure': 't_score', 'value': (c12 - CAST(c1 AS DOUBLE) * c2 / n) / sqrt(c12)},
+        {'measure': 'dice', 'value': 2.0::DOUBLE * c12 / (c1 + c2)}], recursive := true)
+    FROM judged),
+rounded AS (SELECT corpus, measure, good, round(value, 6) + 0.0 AS value FROM valued)
+SELECT corpus, measure, count(*) FILTER (WHERE good) AS n_good, count(*) FILTER (WHERE NOT good) AS n_bad,
+    (SELECT avg(CASE WHEN g.value > b.value THEN 1.0 WHEN g.value = b.value THEN 0.5 ELSE 0.0 END)
+     FROM rounded g, rounded b
+     WHERE g.good AND NOT b.good AND (g.corpus, g.measure) = (r.corpus, r.measure)
+       AND (b.corpus, b.measure) = (r.corpus, r.measure)) AS auc
+FROM rounded r GROUP BY corpus, measure"""
+
+ALL.update(similar_words=SIMILAR_WORDS_SQL, compare_pair_measures=COMPARE_PAIR_MEASURES_SQL)

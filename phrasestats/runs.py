@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasestats.operators import analysis, approx, audits, classifier, pages, phrases, reviews
+from phrasestats.operators import analysis, approx, audits, classifier, measures, pages, phrases, reviews, similar
 from phrasestats.operators import records as rec
 from phrasestats.operators import stopwords as stops
 from phrasestats.operators.counts import select_kind as pick_kind
@@ -318,6 +318,20 @@ def judged_precision_at_k(spark: SparkSession, base_dir: str) -> DataFrame:
     return reviews.judged_precision_at_k(extract_collocations(spark, base_dir), _latest(spark, base_dir))
 
 
+def _scored_all_years(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stage_table(plan.scored_pairs(_counts(spark, base_dir, by=("corpus",))), "scored-all-years")
+
+
+def compare_pair_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well each measure separates the pairs judged good from those judged bad."""
+    return measures.compare_pair_measures(_scored_all_years(spark, base_dir), _latest(spark, base_dir))
+
+
+def similar_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each word, the ten that share the most significant neighbours with it."""
+    return similar.similar_words(_scored_all_years(spark, base_dir))
+
+
 # Pages -------------------------------------------------------------------
 
 
@@ -347,6 +361,12 @@ def collocations_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return plan.rank_pairs(plan.scored_pairs(counts))
 
 
+def collocation_concordance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every place in the pages where a top pair of its corpus and decade occurs."""
+    ranked = stage_table(collocations_from_pages(spark, base_dir), "page-ranking")
+    return pages.concordance(*_pages(spark, base_dir), ranked)
+
+
 # Jobs that write files -----------------------------------------------------
 
 
@@ -481,8 +501,7 @@ def sampled_collocations(spark: SparkSession, base_dir: str, fraction: float = 0
 
 def collocation_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """p_good for every pair scored over all years, learnt from reviewer verdicts."""
-    counts = _counts(spark, base_dir, by=("corpus",))
-    scored = stage_table(plan.scored_pairs(counts), "scored-all-years")
+    scored = _scored_all_years(spark, base_dir)
     labels = _latest(spark, base_dir).where(F.col("good").isNotNull())
     return classifier.train_and_score(scored, labels)
 
