@@ -7,6 +7,8 @@ batch.  Null texts count as empty.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -39,12 +41,22 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def release_memory() -> None:
+    """Return freed memory to the system: Python workers stay alive between tasks, beside those of other steps."""
+    pa.default_memory_pool().release_unused()
+    gc.collect()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def slices(
     batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches at row borders so that each piece has about ``size`` bytes of text.
 
-    A longer text is a piece of its own: texts are never cut.
+    A longer text is a piece of its own: texts are never cut.  After the last
+    one, memory that a task no longer needs goes back to the system.
     """
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
@@ -55,6 +67,7 @@ def slices(
             stop = max(start + 1, int(np.searchsorted(ends, done + size, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    release_memory()
 
 
 def bound_batches(spark: SparkSession, size: int = SLICE_BYTES) -> None:
