@@ -575,3 +575,41 @@ SELECT corpus, measure, count(*) FILTER (WHERE good) AS n_good, count(*) FILTER
 FROM rounded r GROUP BY corpus, measure"""
 
 ALL.update(similar_words=SIMILAR_WORDS_SQL, compare_pair_measures=COMPARE_PAIR_MEASURES_SQL)
+
+HOT_WORD_REPORT_SQL = _BASE + """
+SELECT corpus, decade, w1 AS word,
+    CAST(row_number() OVER (PARTITION BY corpus, decade ORDER BY count(*) DESC, w1) AS INTEGER) AS rank,
+    count(*) AS n_pairs, count(*) / sum(count(*)) OVER (PARTITION BY corpus, decade) AS share
+FROM bi GROUP BY corpus, decade, w1"""
+
+#: The kept records once for each window of three decades that they fall in.
+_WINDOWS = _counting(("last_decade",)).replace("FROM kept", "FROM windowed")
+COLLOCATIONS_BY_WINDOW_SQL = "WITH " + _PARSE + """,
+ends AS (SELECT DISTINCT corpus, decade AS last_decade FROM kept WHERE arity = 1),
+windowed AS (
+    SELECT k.*, last_decade FROM kept k JOIN ends e
+    ON k.corpus = e.corpus AND k.decade BETWEEN last_decade::BIGINT - 20 AND last_decade)
+""" + _WINDOWS + "\nSELECT " + _RESULT.replace("decade", "last_decade") + " FROM ranked"
+
+DECADE_KEYWORDS_SQL = _BASE + f"""
+, word_all AS (SELECT corpus, word, CAST(sum(c) AS BIGINT) AS c_all FROM uni GROUP BY ALL),
+tot_all AS (SELECT corpus, CAST(sum(n) AS BIGINT) AS n_all FROM tot GROUP BY ALL),
+keyed AS (
+    SELECT *, {_llr('c_all', 'n', 'c', 'n_all')} AS llr
+    FROM uni JOIN tot USING (corpus, decade) JOIN word_all USING (corpus, word) JOIN tot_all USING (corpus))
+SELECT corpus, decade, CAST(row_number() OVER (PARTITION BY corpus, decade
+    ORDER BY round(llr, 6) DESC, word) AS INTEGER) AS rank, word, c, c_all, llr
+FROM keyed WHERE round(llr, 6) > 0 AND c / n > c_all / n_all QUALIFY rank <= 100"""
+
+STAGE_TEXT_LAYOUTS_SQL = _BASE + """
+SELECT corpus, 'step1' AS stage, concat_ws(chr(9), decade, 'U', word, c) AS line FROM uni
+UNION ALL SELECT corpus, 'step1', concat_ws(chr(9), decade, 'B', w1 || ' ' || w2, c12) FROM bi
+UNION ALL SELECT corpus, 'counters', concat_ws(chr(9), decade, 'N', '*', n) FROM tot
+UNION ALL SELECT corpus, 'step2', concat_ws(chr(9), decade, w1, w2, c1, c12) FROM p1"""
+
+ALL.update(
+    hot_word_report=HOT_WORD_REPORT_SQL,
+    collocations_by_window=COLLOCATIONS_BY_WINDOW_SQL,
+    decade_keywords=DECADE_KEYWORDS_SQL,
+    stage_text_layouts=STAGE_TEXT_LAYOUTS_SQL,
+)

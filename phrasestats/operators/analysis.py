@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from phrasestats.functions.numbers import power_of_two_band
 from phrasestats.operators.counts import BY_DECADE
-from phrasestats.operators.ranking import top_k
+from phrasestats.operators.ranking import rank_all, top_k
+from phrasestats.session import stage_table
 
 
 def top_collocates_per_word(scored: DataFrame, k: int = 10, by: Sequence[str] = BY_DECADE) -> DataFrame:
@@ -170,3 +171,14 @@ def stop_word_impact(records: DataFrame, kept: DataFrame, by: Sequence[str] = BY
         share("uni_after", "uni_before").alias("uni_removed_share"),
         share("bi_after", "bi_before").alias("bi_removed_share"),
     )
+
+
+def hot_word_report(bigrams: DataFrame) -> DataFrame:
+    """Every first word by how many distinct pairs it heads, with its share of its group's pairs."""
+    heads = bigrams.groupBy("corpus", "decade", F.col("w1").alias("word")).agg(F.count(F.lit(1)).alias("n_pairs"))
+    heads = stage_table(heads, "pair-heads")
+    totals = heads.groupBy("corpus", "decade").agg(F.sum("n_pairs").alias("_all"))
+    ranked = rank_all(heads, ["corpus", "decade"], [F.desc("n_pairs"), F.asc("word")])
+    return ranked.join(totals, ["corpus", "decade"]).select(
+        "corpus", "decade", "word", "rank", "n_pairs", (F.col("n_pairs") / F.col("_all")).alias("share")
+    )

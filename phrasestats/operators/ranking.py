@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasestats.operators.counts import BY_DECADE
+from phrasestats.session import stage_table
 
 # Scores are compared after rounding to this many decimals, so pairs whose
 # scores differ only by floating-point noise rank by their words instead.
@@ -51,3 +52,19 @@ def ordered_report(ranked: DataFrame, by: Sequence[str] = BY_DECADE) -> DataFram
         .repartition(*by)
         .sortWithinPartitions(*by, "rank")
     )
+
+
+def rank_all(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Number every row of each group from 1 in ``order``, without gathering a group in one task.
+
+    Rows are sorted into ranges; each range numbers its own rows, after as
+    many as the ranges before it hold.  The order must leave no ties.
+    """
+    ranges = df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    ranges = stage_table(ranges, "rank-ranges")
+    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy(*by, "_range").agg(F.count(F.lit(1)).alias("_rows"))
+    sizes = sizes.select(*by, "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy(*by, "_range").orderBy(*order)
+    numbered = ranges.withColumn("rank", F.row_number().over(inside)).join(sizes, [*by, "_range"])
+    return numbered.withColumn("rank", (F.col("rank") + F.col("_before")).cast("int")).drop("_range", "_before")

@@ -26,7 +26,7 @@ from phrasestats.operators.ranking import top_k
 from phrasestats.operators.scores import contingency_table as cells
 from phrasestats.operators.scores import inconsistent_pairs as bad_tables
 from phrasestats.plans import collocations as plan
-from phrasestats.plans import incremental, ingest, release, staged
+from phrasestats.plans import incremental, ingest, periods, release, staged
 from phrasestats.session import fresh_dir, stage_table
 from phrasestats.sources.lines import read_line_tables
 from phrasestats.sources.stoplists import read_stop_list_table
@@ -253,6 +253,26 @@ def symmetric_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.symmetric_pairs(plan.scored_pairs(_counts(spark, base_dir)))
 
 
+def hot_word_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The words that head most pairs of each corpus and decade."""
+    return analysis.hot_word_report(_counts(spark, base_dir, stage=False).bigrams)
+
+
+def collocations_by_window(spark: SparkSession, base_dir: str, width: int = 3) -> DataFrame:
+    """Top 100 pairs per corpus and sliding window of ``width`` decades."""
+    return periods.collocations_by_window(_counts(spark, base_dir), width)
+
+
+def collocation_change_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the latest month's deliveries changed in the rankings."""
+    return periods.change_report(_lines(spark, base_dir), _stops(spark, base_dir))
+
+
+def decade_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 100 words most typical of each decade of a corpus."""
+    return periods.decade_keywords(_counts(spark, base_dir))
+
+
 def stop_word_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count removed by the stop lists per corpus and decade."""
     records = rec.parsed_records(_lines(spark, base_dir))
@@ -388,6 +408,15 @@ def stage_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_scored_stage(spark, path)
 
 
+def stage_text_layouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the first two stages of the job as text and read the lines back."""
+    from phrasestats.sinks.text import read_count_stages, write_count_stages
+
+    path = fresh_dir(spark, "count-stages")
+    write_count_stages(_counts(spark, base_dir), path)
+    return read_count_stages(spark, path)
+
+
 def totals_side_output(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write tagged counts split by kind and read only the totals back."""
     return staged.totals_side_output(

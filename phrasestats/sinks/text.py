@@ -8,10 +8,14 @@ shortest text that parses back to the same value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from phrasestats.operators.joins import attach_first_count
 from phrasestats.operators.ranking import score_order
+from phrasestats.plans.collocations import Counts
 from phrasestats.session import path_exists
 
 
@@ -112,6 +116,38 @@ def write_scored_stage(scored: DataFrame, path: str, overwrite: bool = False) ->
     scored_stage_lines(scored).write.mode(mode).partitionBy("corpus").text(path)
 
 
+def write_count_stages(counts: Counts, path: str, overwrite: bool = False) -> None:
+    """Write the first two stages of the job as text, one folder per corpus and stage.
+
+    ``step1`` has word and pair counts (decade, U or B, word or pair, count),
+    ``counters`` the totals (decade, N, ``*``, total), and ``step2`` the pairs
+    with the count of their first word (decade, w1, w2, c1, c12).  A line feed
+    inside a word becomes a space, so that every row stays one line.
+    """
+    mode = check_output(counts.bigrams.sparkSession, path, overwrite)
+    first = attach_first_count(counts.bigrams, counts.unigrams, counts.by)
+
+    def lines(table: DataFrame, stage: str, *fields: Column | str) -> DataFrame:
+        line = F.concat_ws("\t", *(F.col(x).cast("string") if isinstance(x, str) else x for x in ("decade", *fields)))
+        return table.select("corpus", F.lit(stage).alias("stage"), F.translate(line, "\n", " ").alias("line"))
+
+    stages = [
+        lines(counts.unigrams, "step1", F.lit("U"), "word", "c"),
+        lines(counts.bigrams, "step1", F.lit("B"), F.concat_ws(" ", "w1", "w2"), "c12"),
+        lines(counts.totals, "counters", F.lit("N"), F.lit("*"), "n"),
+        lines(first, "step2", "w1", "w2", "c1", "c12"),
+    ]
+    every = reduce(DataFrame.unionByName, stages)
+    every.write.mode(mode).partitionBy("corpus", "stage").option("lineSep", "\n").text(path)
+
+
+def read_count_stages(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all stages in a folder: (corpus, stage, line)."""
+    schema = "line string, corpus string, stage string"
+    files = spark.read.option("basePath", path).option("lineSep", "\n").schema(schema)
+    return files.text(path).select("corpus", "stage", "line")
+
+
 def read_scored_stage(spark: SparkSession, path: str) -> DataFrame:
     """Scored pairs read back from stage text; damaged lines are skipped.
 
