@@ -52,7 +52,7 @@ def _lookup(
 ) -> DataFrame:
     if hot_words is None:
         return pairs.join(counts, keys, "inner")
-    hot = F.broadcast(hot_words.select(*keys).distinct().withColumn("_hot", F.lit(True)))
+    hot = hot_words.select(*keys).distinct().withColumn("_hot", F.lit(True))
     salted_pairs = pairs.join(hot, keys, "left").withColumn(
         "_salt",
         F.when(F.col("_hot"), F.pmod(F.xxhash64(spread_col), F.lit(salt_buckets))).otherwise(

@@ -115,8 +115,9 @@ def pairs_with_counts(
     by = counts.by
     hot_first = hot_second = hot_words
     if salt_hot and hot_words is None:
-        hot_first = find_hot_words(counts.bigrams, "w1", by)
-        hot_second = find_hot_words(counts.bigrams, "w2", by)
+        # These are a bounded number of words; a caller's own table can have any size.
+        hot_first = F.broadcast(find_hot_words(counts.bigrams, "w1", by))
+        hot_second = F.broadcast(find_hot_words(counts.bigrams, "w2", by))
     first = attach_first_count(counts.bigrams, counts.unigrams, by, hot_first)
     both = attach_second_count(first, counts.unigrams, by, hot_second)
     return attach_total(both, counts.totals, by)
