@@ -36,11 +36,12 @@ def drop_shared_lines(
     Returns the id, the cleaned ``text``, ``n_lines`` (before) and
     ``n_dropped``.  A null or empty text is one empty line; a key shorter than
     ``min_chars`` is never dropped.  A line repeated within one document
-    counts once.  Ids must be unique and not null, since they bring texts and
-    positions together.  An empty table gives an empty result.
+    counts once.  Ids may be null or repeated: each row is a document by
+    itself.  An empty table gives an empty result.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    source = docs.select(F.col(id_col).alias("_id"), text.alias("_text"))
+    # Positions find their text by id and text, so that rows with equal ids don't mix.
+    source = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("hash")).alias("_id"), text.alias("_text"))
     line_hash = [F.xxhash64("_key").alias("_h1"), F.xxhash64("_key", F.lit(1)).alias("_h2")]
     lines = (
         source.select("_id", F.posexplode(F.split("_text", "\n")).alias("_at", "_line"))
@@ -63,7 +64,7 @@ def drop_shared_lines(
     dropped = (
         lines.join(shared, ["_h1", "_h2"], "left_semi")
         .groupBy("_id")
-        .agg(F.array_sort(F.collect_list("_at")).alias("_drop"))
+        .agg(F.array_sort(F.collect_set("_at")).alias("_drop"))
     )
     joined = source.join(dropped.hint("shuffle_hash"), "_id", "left").select(
         "_id",
@@ -74,7 +75,7 @@ def drop_shared_lines(
     ends = F.concat(F.col("_drop"), F.array(F.size("_lines")))
     kept = F.flatten(F.zip_with(starts, ends, lambda a, b: F.slice("_lines", a + 1, b - a)))
     return joined.select(
-        F.col("_id").alias(id_col),
+        F.col("_id.id").alias(id_col),
         F.array_join(kept, "\n").alias("text"),
         F.size("_lines").cast("bigint").alias("n_lines"),
         F.size("_drop").cast("bigint").alias("n_dropped"),

@@ -34,3 +34,11 @@ def test_odd_texts_and_clashing_columns(odd_docs):
 
 def test_no_rows(no_docs):
     assert drop_shared_lines(no_docs).count() == 0
+
+
+def test_repeated_and_null_ids(spark):
+    rows = [(1, "a\nshared\nb"), (1, "a\nshared\nb"), (1, "shared\nc"), (None, "d\nshared"), (None, "e"), (None, None)]
+    found = drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_docs=3).collect()
+    assert sorted((str(r.doc_id), r.text, r.n_dropped) for r in found) == [
+        ("1", "a\nb", 1), ("1", "a\nb", 1), ("1", "c", 1), ("None", "", 0), ("None", "d", 1), ("None", "e", 0),
+    ]
