@@ -413,13 +413,15 @@ def near_duplicates(
     sets' intersection is ``percent`` of their union or more.  Returns for
     every document its id, ``n_shingles`` and ``component_id``, the smallest
     id reachable by links.  Null texts and texts without words are linked with
-    nothing.  Ids must be unique and not null.
+    nothing.  A repeated row is returned as often as it is there; an id that
+    repeats with different texts is an error.  A row without an id belongs to
+    the group of the documents with the same set, if any, and links no others.
     """
     source = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     sizes = stage_table(linkable_documents(source, shingle, percent), "linkable")
 
     equal = stage_table(sizes.where("linkable").groupBy("digest").agg(F.min("id").alias("first")), "equal-sets")
-    chosen = equal.select(F.col("first").alias("id"))
+    chosen = equal.select(F.col("first").alias("id")).where("id IS NOT NULL")
     may_be_chosen = hash_filter(chosen.select(F.xxhash64("id").alias("key")))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -431,14 +433,23 @@ def near_duplicates(
 
     keyed = source.select("id", "text", F.xxhash64("id").alias("key"))
     sets = stage_table(keyed.mapInArrow(collect, "id bigint, shingles array<bigint>"), "shingle-sets")
+    sets = _one_row_per_id(sets)
     parts = connected_components(similar_links(sets, chosen, percent))
-    members = (
-        sizes.where("linkable")
-        .select("id", "digest")
-        .join(equal, "digest")
-        .join(parts.withColumnRenamed("id", "first"), "first", "left")
-        .select("id", F.coalesce("component", "first").alias("component"))
+    groups = equal.join(parts.withColumnRenamed("id", "first"), "first", "left").select(
+        "digest", F.coalesce("component", "first").alias("component")
     )
-    return sizes.join(members, "id", "left").select(
+    return sizes.join(groups, "digest", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")
     )
+
+
+def _one_row_per_id(sets: DataFrame) -> DataFrame:
+    """``sets`` without repeated rows; they are rare, so sets are shuffled only if an id occurs twice."""
+    repeated = sets.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 AND id IS NOT NULL")
+    if repeated.isEmpty():
+        return sets
+    same = F.min("shingles") == F.max("shingles")
+    one = sets.groupBy("id").agg(F.min("shingles").alias("shingles"), same.alias("same"))
+    checked = F.when(F.col("same") | F.col("id").isNull(), F.col("shingles"))
+    failed = F.raise_error(F.concat(F.lit("different texts have the id "), F.col("id").cast("string"))).cast("array<bigint>")
+    return stage_table(one.select("id", F.coalesce(checked, failed).alias("shingles")), "single-sets")

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 SEPARATORS = np.array([i < 128 and not (chr(i).isdigit() or chr(i).islower()) for i in range(256)])
 INDEX_SCHEMA = (
-    "doc_ids array<bigint>, first array<bigint>, words binary, word_offsets binary, lists binary, positions binary"
+    "segment string, doc_ids array<bigint>, first array<bigint>, words binary, word_offsets binary, lists binary, positions binary"
 )
 
 
@@ -40,12 +41,13 @@ def _words(column: pa.Array):
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Index every word of every whole text; the segments are written and read back.
 
-    ``doc_ids`` are a segment's documents and ``first`` the number of the
-    first word of each, with the number of words at the end.
+    ``segment`` names a segment, ``doc_ids`` are its documents and ``first`` the
+    number of the first word of each, with the number of words at the end.
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        task = TaskContext.get().partitionId()
+        for i, batch in enumerate(slices(batches, "text")):
             words = _words(batch.column(1))
             which, names = distinct(words.data, words.offsets)
             lists = np.append(0, np.cumsum(np.bincount(which, minlength=len(names))))
@@ -54,6 +56,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             name_offsets = np.frombuffer(name_offsets, np.int64)[: len(names) + 1] if len(names) else np.zeros(1, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
+                    pa.array([f"{task}-{i}"]),
                     pa.array([batch.column(0).to_pylist()], pa.list_(pa.int64())),
                     pa.array([words.first], pa.list_(pa.int64())),
                     *(
@@ -61,7 +64,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                         for x in (name_bytes or b"", name_offsets.tobytes(), lists.tobytes(), positions.tobytes())
                     ),
                 ],
-                ["doc_ids", "first", "words", "word_offsets", "lists", "positions"],
+                ["segment", "doc_ids", "first", "words", "word_offsets", "lists", "positions"],
             )
 
     source = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
@@ -138,7 +141,8 @@ def find_phrases(
     nothing.  With ``slop`` 0 matches are exact; otherwise each word may be
     up to ``slop`` words from its place beside the window's rarest word.
     Returns ``doc_id``, ``item_id`` and the stretch of words [``start``,
-    ``end``) that an item's overlapping matches cover.
+    ``end``) that an item's overlapping matches cover, with the document's
+    ``segment`` and ``place`` in it, which tell rows with the same id apart.
 
     Items are broadcast in blocks of about ``block_chars`` characters, and the
     index is read once for each block.
@@ -157,6 +161,7 @@ def find_phrases(
 
 def _find_block(index: DataFrame, ids: list, texts: list, size: int, slop: int, kind: str) -> DataFrame:
     phrases = index.sparkSession.sparkContext.broadcast((ids, texts))
+    id_type = pa.array(ids).type if any(i is not None for i in ids) else None
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts = phrases.value
@@ -164,15 +169,17 @@ def _find_block(index: DataFrame, ids: list, texts: list, size: int, slop: int,
         for batch in batches:
             for i in range(batch.num_rows):
                 segment = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
-                rows = [(segment["doc_ids"][d], a, b, item) for d, a, b, item in wanted.search(segment, slop)]
+                rows = [(segment["doc_ids"][d], d, a, b, item) for d, a, b, item in wanted.search(segment, slop)]
                 if rows:
-                    doc, start, end, item = zip(*rows)
-                    own = pa.array([ids[i] for i in item])
+                    doc, place, start, end, item = zip(*rows)
+                    names = pa.array([segment["segment"]] * len(rows))
+                    own = pa.array([ids[i] for i in item], id_type)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(doc, pa.int64()), own, pa.array(start), pa.array(end)], ["doc_id", "item_id", "start", "end"]
+                        [pa.array(doc, pa.int64()), own, pa.array(start), pa.array(end), names, pa.array(place, pa.int32())],
+                        ["doc_id", "item_id", "start", "end", "segment", "place"],
                     )
 
-    return index.mapInArrow(search, f"doc_id bigint, item_id {kind}, start bigint, end bigint")
+    return index.mapInArrow(search, f"doc_id bigint, item_id {kind}, start bigint, end bigint, segment string, place int")
 
 
 def contamination(docs: DataFrame, items: DataFrame, size: int = 13, min_share: float = 0.05) -> DataFrame:
@@ -182,29 +189,32 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 13, min_share:
     ``size`` benchmark words.  Returns for every document ``doc_id``,
     ``n_words``, ``n_hit``, ``n_items``, the ``items`` found (sorted as
     strings) and ``contaminated``: at least one hit, and hits make up
-    ``min_share`` of the words or more.  Ids of documents must be unique.
+    ``min_share`` of the words or more.  Each row is judged by itself, also where
+    document ids are null or repeat.  Items without an id count as one item, which
+    ``items`` doesn't list.
     """
     index = build_index(docs)
     found = find_phrases(index, items, size)
-    before = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    row = ["segment", "place"]
+    before = Window.partitionBy(*row).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     hits = (
         found.withColumn("done", F.greatest("start", F.coalesce(F.max("end").over(before), F.lit(0))))
-        .groupBy("doc_id")
+        .groupBy(*row)
         .agg(
             F.sum(F.greatest(F.lit(0), F.col("end") - F.col("done"))).alias("n_hit"),
+            F.max(F.col("item_id").isNull().cast("int")).alias("unnamed"),
             F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"),
         )
     )
-    counts = F.zip_with(
-        F.col("doc_ids"), F.slice("first", F.lit(2), F.size("doc_ids")), lambda i, end: F.struct(i.alias("doc_id"), end.alias("_end"))
-    )
-    sizes = F.transform(counts, lambda x, i: F.struct(x["doc_id"].alias("doc_id"), (x["_end"] - F.col("first")[i]).alias("n_words")))
+    last = F.get("first", F.col("place") + 1)
+    rows = index.select("segment", "first", F.posexplode("doc_ids").alias("place", "doc_id"))
+    rows = rows.select(*row, "doc_id", (last - F.get("first", "place")).alias("n_words"))
     n_hit, items_found = F.coalesce("n_hit", F.lit(0)), F.coalesce("items", F.array().cast("array<string>"))
-    return index.select(F.inline(sizes)).join(hits, "doc_id", "left").select(
+    return rows.join(hits, row, "left").select(
         "doc_id",
         "n_words",
         n_hit.alias("n_hit"),
-        F.size(items_found).cast("bigint").alias("n_items"),
+        (F.size(items_found) + F.coalesce("unnamed", F.lit(0))).cast("bigint").alias("n_items"),
         items_found.alias("items"),
         ((n_hit > 0) & (n_hit >= F.lit(min_share).cast("decimal(9,6)") * F.col("n_words"))).alias("contaminated"),
     )

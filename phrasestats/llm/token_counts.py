@@ -57,11 +57,12 @@ def split_pieces(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(words.data, starts, np.searchsorted(starts, words.offsets[words.first]))
 
 
-def frequent_pieces(docs: DataFrame, text_col: str, n_pieces: int, sample_rows: int) -> list[bytes]:
-    """The most frequent pieces of a sample of ``sample_rows`` rows.
+def frequent_pieces(docs: DataFrame, text_col: str, n_pieces: int) -> list[bytes]:
+    """Up to ``n_pieces`` pieces, the most frequent ones of all texts first.
 
-    The sample decides only which lengths are looked up in the broadcast
-    table; counts don't depend on it.
+    Each slice of texts reports only the pieces that make up at least
+    ``1 / n_pieces`` of it.  A piece with that share of all texts has it in some
+    slice too, so none is missed, and texts and rare pieces stay where they are.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,11 +71,11 @@ def frequent_pieces(docs: DataFrame, text_col: str, n_pieces: int, sample_rows:
             which, pieces = distinct(words.data, words.offsets)
             if len(pieces):
                 n = np.bincount(which, minlength=len(pieces))
-                often = n >= max(2, np.sort(n)[-min(len(n), n_pieces)])
+                often = n * n_pieces >= len(which)
                 yield pa.RecordBatch.from_arrays([pieces.filter(pa.array(often)).cast(pa.binary()), pa.array(n[often])], ["piece", "n"])
 
-    sample = docs.select(F.col(text_col).alias("text")).limit(sample_rows)
-    counts = sample.mapInArrow(count, "piece binary, n bigint").groupBy("piece").agg(F.sum("n").alias("n"))
+    texts = docs.select(F.col(text_col).alias("text"))
+    counts = texts.mapInArrow(count, "piece binary, n bigint").groupBy("piece").agg(F.sum("n").alias("n"))
     return [bytes(r.piece) for r in counts.orderBy(F.desc("n"), "piece").limit(n_pieces).collect()]
 
 
@@ -84,7 +85,6 @@ def token_counts(
     id_col: str = "doc_id",
     text_col: str = "text",
     n_frequent: int = 50_000,
-    sample_rows: int = 5_000,
 ) -> DataFrame:
     """Per document: the id, ``n_bytes`` of its UTF-8 text and ``n_tokens``.
 
@@ -94,7 +94,7 @@ def token_counts(
     have 0.  Ids may be null or repeated: each row is counted by itself.
     """
     name = share_file(docs, tokenizer_file)
-    often = pa.array(frequent_pieces(docs, text_col, n_frequent, sample_rows), pa.binary())
+    often = pa.array(frequent_pieces(docs, text_col, n_frequent), pa.binary())
     hashes, lengths = hash_pieces(often), PieceLengths(tokenizer_file)(often)
     order = np.argsort(hashes)
     fits = lengths[order] < 256

@@ -87,3 +87,20 @@ def test_short_texts_at_the_limit(spark, n_words, added, replaced):
 
 def test_no_rows(no_docs):
     assert near_duplicates(no_docs).count() == 0
+
+
+def test_null_and_repeated_ids(spark):
+    long = [f"w{i}" for i in range(40)]
+    near, other = " ".join(long[:38]), " ".join(f"v{i}" for i in range(30))
+    long = " ".join(long)
+    rows = [(3, long), (3, long), (2, near), (2, near), (None, near), (None, near), (None, other), (None, other), (9, None), (9, None)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    got = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in found)
+    assert got == [(0, 26, 0), (0, 26, 0), (0, 34, 2), (0, 34, 2), (2, 34, 2), (2, 34, 2), (3, 36, 2), (3, 36, 2), (9, 0, 9), (9, 0, 9)]
+
+
+def test_one_id_for_different_texts(spark):
+    texts = [" ".join(f"{x}{i}" for i in range(30)) for x in "ab"]
+    rows = [(1, texts[0]), (2, texts[0]), (1, texts[1]), (3, texts[1])]
+    with pytest.raises(Exception, match="different texts have the id 1"):
+        near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()

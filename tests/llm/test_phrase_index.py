@@ -44,8 +44,19 @@ def test_matches_sliding_windows(spark, documents, data_root):
 
 
 def test_odd_texts(spark, odd_docs):
-    items = [(1, "one TWO, three four"), (2, "word " * 20), (3, None), (4, "..."), (5, "same line other"), (5, "a"), (None, "six")]
-    assert check(odd_docs, spark.createDataFrame(items[:-1], "item_id bigint, text string")) > 0
+    items = [(1, "one TWO, three four"), (2, "word " * 20), (3, None), (4, "..."), (5, "same line other"), (5, "a")]
+    assert check(odd_docs, spark.createDataFrame(items, "item_id bigint, text string")) > 0
+
+
+def test_null_and_repeated_ids(spark):
+    docs = [(None, "one two"), (None, "three"), (4, "one six"), (4, "one six"), (5, "two")]
+    items = [(None, "one"), (None, "six"), (7, "six")]
+    rows = contamination(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    found = sorted(((r.doc_id or 0, r.n_words, r.n_hit, r.n_items, r.items) for r in rows.collect()))
+    assert found == [(0, 1, 0, 0, []), (0, 2, 1, 1, []), (4, 2, 2, 2, ["7"]), (4, 2, 2, 2, ["7"]), (5, 1, 0, 0, [])]
+    # A block in which no item has an id.
+    unnamed = spark.createDataFrame(items[:2], "item_id string, text string")
+    assert contamination(spark.createDataFrame(docs, "doc_id bigint, text string"), unnamed).where("contaminated").count() == 3
 
 
 def test_no_rows(no_docs, odd_docs):
