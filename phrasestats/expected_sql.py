@@ -613,3 +613,66 @@ ALL.update(
     decade_keywords=DECADE_KEYWORDS_SQL,
     stage_text_layouts=STAGE_TEXT_LAYOUTS_SQL,
 )
+
+WITHDRAW_REDELIVERED_FILES_SQL = (
+    "WITH gone AS (" + _REDELIVERED.format(match="") + "SELECT source_arity, src_file FROM redelivered),"
+    + TAGGED_COUNTS_SQL.removeprefix("WITH ").replace("FROM lines\n", "FROM lines ANTI JOIN gone USING (source_arity, src_file)\n", 1)
+)
+
+RESPELLED_PAIRS_SQL = _BASE + """
+SELECT a.corpus, a.decade, a.w1, a.w2, 'case' AS kind, a.llr, b.w1 AS other_w1, b.w2 AS other_w2, b.llr AS other_llr
+FROM ordered a JOIN ordered b ON (a.corpus, a.decade, lower(a.w1), lower(a.w2)) = (b.corpus, b.decade, lower(b.w1), lower(b.w2))
+WHERE b.rank < a.rank AND NOT EXISTS (
+    SELECT 1 FROM ordered c WHERE c.rank < b.rank
+    AND (a.corpus, a.decade, lower(a.w1), lower(a.w2)) = (c.corpus, c.decade, lower(c.w1), lower(c.w2)))
+UNION ALL
+SELECT a.corpus, a.decade, a.w1, a.w2, 'prefix', a.llr, b.w1, b.w2, b.llr
+FROM scored a JOIN scored b ON (a.corpus, a.decade, a.w2) = (b.corpus, b.decade, b.w2) AND substr(a.w1, 2) = b.w1
+WHERE a.corpus = 'heb' AND b.w1 <> '' AND left(a.w1, 1) IN ('ב', 'ה', 'ו', 'כ', 'ל', 'מ', 'ש')"""
+
+PHRASE_FREQUENCY_BY_YEAR_SQL = "WITH " + _PARSE + """,
+pairs AS (SELECT * FROM recs WHERE arity = 2),
+totals AS (SELECT corpus, year, CAST(sum(match_count) AS BIGINT) AS total FROM pairs GROUP BY ALL),
+phrases AS (SELECT DISTINCT corpus, w1, w2 FROM judged_pairs),
+counted AS (SELECT corpus, w1, w2, year, CAST(sum(match_count) AS BIGINT) AS c FROM pairs GROUP BY ALL),
+shares AS (
+    SELECT p.*, t.year, coalesce(c.c, 0) AS match_count, t.total,
+        CASE WHEN t.total <> 0 THEN coalesce(c.c, 0) / t.total END AS share
+    FROM phrases p JOIN totals t USING (corpus) LEFT JOIN counted c USING (corpus, w1, w2, year))
+SELECT a.corpus, a.w1, a.w2, a.year, a.match_count, a.total, a.share, avg(b.share) AS smoothed
+FROM shares a JOIN shares b ON (a.corpus, a.w1, a.w2) = (b.corpus, b.w1, b.w2) AND abs(CAST(a.year AS BIGINT) - b.year) <= 3
+GROUP BY ALL"""
+
+# Every count is taken again from the n-grams of all other volumes.
+SINGLE_BOOK_COLLOCATIONS_SQL = COLLOCATIONS_FROM_PAGES_SQL.removesuffix(f"\nSELECT {_RESULT} FROM ranked") + f""",
+used AS (
+    SELECT r.corpus, r.decade, r.rank, g.volume_id, count(*) AS times
+    FROM ranked r JOIN grams g ON r.corpus = g.corpus AND r.decade = g.year - g.year % 10 AND g.arity = 2 AND g.ngram = r.w1 || ' ' || r.w2
+    GROUP BY ALL),
+top AS (
+    SELECT corpus, decade, rank, count(*) AS n_volumes, arg_min(volume_id, (-times, volume_id)) AS top_volume_id, max(times) AS top_count
+    FROM used GROUP BY ALL),
+words AS (
+    SELECT corpus, year - year % 10 AS decade, volume_id, ngram AS word, count(*) AS c FROM grams g
+    WHERE arity = 1 AND NOT EXISTS (SELECT 1 FROM stop s WHERE s.corpus = g.corpus AND s.word = lower(g.ngram)) GROUP BY ALL),
+others AS (
+    SELECT t.corpus, t.decade, t.top_volume_id, w.word, sum(w.c) AS c
+    FROM (SELECT DISTINCT corpus, decade, top_volume_id FROM top) t
+    JOIN words w ON (w.corpus, w.decade) = (t.corpus, t.decade) AND w.volume_id <> t.top_volume_id GROUP BY ALL),
+left_over AS (SELECT corpus, decade, top_volume_id, sum(c) AS n FROM others GROUP BY ALL),
+again AS (
+    SELECT r.*, t.n_volumes, t.top_volume_id, t.top_count, CAST(coalesce(a.c, 0) AS BIGINT) AS o1,
+        CAST(coalesce(b.c, 0) AS BIGINT) AS o2, r.c12 - t.top_count AS o12, CAST(coalesce(l.n, 0) AS BIGINT) AS o
+    FROM ranked r JOIN top t USING (corpus, decade, rank)
+    LEFT JOIN others a ON (a.corpus, a.decade, a.top_volume_id, a.word) = (r.corpus, r.decade, t.top_volume_id, r.w1)
+    LEFT JOIN others b ON (b.corpus, b.decade, b.top_volume_id, b.word) = (r.corpus, r.decade, t.top_volume_id, r.w2)
+    LEFT JOIN left_over l ON (l.corpus, l.decade, l.top_volume_id) = (r.corpus, r.decade, t.top_volume_id))
+SELECT corpus, decade, rank, w1, w2, c12, llr, n_volumes, top_volume_id, top_count, {_llr('o1', 'o2', 'o12', 'o')} AS llr_without
+FROM again"""
+
+ALL.update(
+    withdraw_redelivered_files=WITHDRAW_REDELIVERED_FILES_SQL,
+    respelled_pairs=RESPELLED_PAIRS_SQL,
+    phrase_frequency_by_year=PHRASE_FREQUENCY_BY_YEAR_SQL,
+    single_book_collocations=SINGLE_BOOK_COLLOCATIONS_SQL,
+)

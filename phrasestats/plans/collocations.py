@@ -73,7 +73,11 @@ def count_records(
     scanned and parsed once however many lookups follow.  Without it the
     tables stay lazy, which suits a query that needs only one of them.
     """
-    kept = kept_records(records, stop_word_set(stop_lists))
+    return count_kept(kept_records(records, stop_word_set(stop_lists)), by, stage)
+
+
+def count_kept(kept: DataFrame, by: Sequence[str] = BY_DECADE, stage: bool = False) -> Counts:
+    """Count records that have no stop words any more; see :func:`count_records`."""
     grouped = kept.groupBy(*by, "w1", "w2").agg(
         F.sum("match_count").alias("c"), F.max("arity").alias("arity")
     )

@@ -5,7 +5,8 @@ version folder and then a ``CURRENT`` marker naming it, so readers never see
 a half-written table and a failed merge leaves the previous version in
 force.  The count table's versions also carry the list of merged files,
 which makes replays harmless: a file already merged is skipped when offered
-again.
+again.  Each count is kept with the number of records behind it, so that a
+file can be withdrawn by taking its own sums off again.
 """
 
 from __future__ import annotations
@@ -16,14 +17,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasestats.operators.counts import BY_DECADE
+from phrasestats.operators.counts import BY_DECADE, select_kind
 from phrasestats.operators.records import parsed_records
+from phrasestats.operators.stopwords import stop_word_set
 from phrasestats.plans import collocations as plan
 from phrasestats.plans.staged import _read_marker
-from phrasestats.session import path_exists, write_marker
+from phrasestats.session import path_exists, stage_table, write_marker
 
 TAGGED_KEY = ["corpus", "decade", "kind", "w1", "w2"]
 TAGGED_SCHEMA = "corpus string, decade int, kind string, w1 string, w2 string, c bigint"
+STANDING_SCHEMA = f"{TAGGED_SCHEMA}, n_records bigint"
+RANKING_SCHEMA = (
+    "corpus string, decade int, rank int, w1 string, w2 string, c1 bigint, c2 bigint, c12 bigint, n bigint, llr double"
+)
+#: A file is known by its name within its file set.
+FILE_KEY = ["source_arity", "src_file"]
+LOG_SCHEMA = "source_arity int, src_file string, withdrawn boolean"
 
 
 class VersionedTable:
@@ -58,52 +67,105 @@ class VersionedTable:
         return self.read()
 
 
-def merge_batch_counts(
-    batch_lines: DataFrame,
-    stop_lists: DataFrame,
-    table_root: str,
-    by: Sequence[str] = BY_DECADE,
-) -> DataFrame:
-    """Merge one batch of lines into the standing tagged-count table; returns it.
-
-    Each version folder holds the counts (``counts``) and the cumulative
-    list of merged files (``files``); both move together when the CURRENT
-    marker is rewritten, so counts and log can never disagree.  Files already
-    in the log are dropped from the batch; the batch's tagged counts are
-    added to the standing counts by key, new keys inserted.
-    """
-    spark = batch_lines.sparkSession
-    root = table_root.rstrip("/")
-    current = VersionedTable(spark, root, TAGGED_SCHEMA).current_path()
+def _standing(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The current counts and the log of files merged into them."""
+    current = VersionedTable(spark, root, STANDING_SCHEMA).current_path()
     if current is None:
-        standing = spark.createDataFrame([], TAGGED_SCHEMA)
-        logged = spark.createDataFrame([], "src_file string")
-    else:
-        standing = spark.read.schema(TAGGED_SCHEMA).parquet(f"{current}/counts")
-        logged = spark.read.schema("src_file string").parquet(f"{current}/files")
-    fresh = batch_lines.join(logged, "src_file", "left_anti")
-    batch = plan.count_lines(fresh, stop_lists, by).tagged()
+        return spark.createDataFrame([], STANDING_SCHEMA), spark.createDataFrame([], LOG_SCHEMA)
+    return (
+        spark.read.schema(STANDING_SCHEMA).parquet(f"{current}/counts"),
+        spark.read.schema(LOG_SCHEMA).parquet(f"{current}/files"),
+    )
+
+
+def _commit(spark: SparkSession, root: str, changes: DataFrame, counts: DataFrame, files: DataFrame) -> DataFrame:
+    """Add ``changes`` to ``counts`` and make them current together with the log ``files``."""
     merged = (
-        standing.unionByName(batch)
+        counts.unionByName(changes)
         .groupBy(*TAGGED_KEY)
-        .agg(F.sum("c").alias("c"))
-        .select(*TAGGED_KEY, "c")
+        .agg(F.sum("c").alias("c"), F.sum("n_records").alias("n_records"))
+        .where("n_records > 0")
     )
     version = f"v-{uuid.uuid4().hex[:12]}"
     merged.write.mode("errorifexists").parquet(f"{root}/{version}/counts")
-    logged.unionByName(fresh.select("src_file")).distinct().write.mode("errorifexists").parquet(
-        f"{root}/{version}/files"
-    )
+    files.write.mode("errorifexists").parquet(f"{root}/{version}/files")
     write_marker(spark, f"{root}/CURRENT", version)
     return read_merged_counts(spark, root)
 
 
+def tagged_records(lines: DataFrame, stop_lists: DataFrame, sign: int = 1) -> DataFrame:
+    """What each kept record adds to the tagged counts: its own key and, for a word, its group's total."""
+    kept = plan.kept_records(parsed_records(lines), stop_word_set(stop_lists))
+    null = F.lit(None).cast("string")
+    total = F.struct(F.lit("N").alias("kind"), null.alias("w1"), null.alias("w2"))
+    own = F.struct(F.when(F.col("arity") == 1, "U").otherwise("B").alias("kind"), "w1", "w2")
+    keys = F.when(F.col("arity") == 1, F.array(own, total)).otherwise(F.array(own))
+    return kept.select(
+        "corpus", "decade", F.inline(keys), (sign * F.col("match_count")).alias("c"), F.lit(sign).cast("bigint").alias("n_records")
+    )
+
+
+def merge_batch_counts(batch_lines: DataFrame, stop_lists: DataFrame, table_root: str) -> DataFrame:
+    """Merge one batch of lines into the standing tagged-count table; returns it.
+
+    Each version folder holds the counts (``counts``) and the cumulative
+    list of merged files (``files``); both move together when the CURRENT
+    marker is rewritten, so counts and log can never disagree.  Files already
+    in the log are dropped from the batch, also those withdrawn since; the
+    batch's records are added to the standing counts by key, new keys inserted.
+    """
+    spark, root = batch_lines.sparkSession, table_root.rstrip("/")
+    standing, logged = _standing(spark, root)
+    fresh = batch_lines.join(logged, FILE_KEY, "left_anti")
+    files = fresh.select(*FILE_KEY, F.lit(False).alias("withdrawn")).distinct()
+    return _commit(spark, root, tagged_records(fresh, stop_lists), standing, logged.unionByName(files))
+
+
+def withdraw_files(lines: DataFrame, files: DataFrame, stop_lists: DataFrame, table_root: str) -> DataFrame:
+    """Take files back out of the standing counts; returns the groups (corpus, decade) that changed.
+
+    ``files`` (source_arity, src_file) are withdrawn if they were merged and are
+    still counted; others change nothing.  ``lines`` must hold all lines that
+    these files had when they were merged, and only those are read.  A key is
+    gone with its last record; one whose other records add up to 0 stays.
+    ``stop_lists`` must be the lists that the files were merged with.
+    """
+    spark, root = lines.sparkSession, table_root.rstrip("/")
+    standing, logged = _standing(spark, root)
+    counted = logged.where("NOT withdrawn").join(files.select(FILE_KEY), FILE_KEY, "left_semi")
+    going = stage_table(counted.select(FILE_KEY), "withdrawn-files")
+    gone = lines.join(going, FILE_KEY, "left_semi")
+    marked = logged.join(going.withColumn("_going", F.lit(True)), FILE_KEY, "left").select(
+        *FILE_KEY, (F.col("withdrawn") | F.col("_going").isNotNull()).alias("withdrawn")
+    )
+    _commit(spark, root, tagged_records(gone, stop_lists, -1), standing, marked)
+    return stage_table(touched_groups(gone), "touched-groups")
+
+
+def withdrawn_files(spark: SparkSession, table_root: str) -> DataFrame:
+    """The files (source_arity, src_file) withdrawn from the standing counts so far."""
+    return _standing(spark, table_root.rstrip("/"))[1].where("withdrawn").select(FILE_KEY)
+
+
 def read_merged_counts(spark: SparkSession, table_root: str) -> DataFrame:
     """The standing tagged counts of the current version."""
-    current = VersionedTable(spark, table_root, TAGGED_SCHEMA).current_path()
-    if current is None:
-        return spark.createDataFrame([], TAGGED_SCHEMA)
-    return spark.read.schema(TAGGED_SCHEMA).parquet(f"{current}/counts")
+    return _standing(spark, table_root.rstrip("/"))[0].drop("n_records")
+
+
+def ranking_from_counts(tagged: DataFrame, k: int = 100, by: Sequence[str] = BY_DECADE) -> DataFrame:
+    """The top k pairs per group computed from a tagged-count table."""
+    counts = plan.Counts(
+        tuple(by), select_kind(tagged, "U", by), select_kind(tagged, "B", by), select_kind(tagged, "N", by)
+    )
+    return plan.rank_pairs(plan.scored_pairs(counts), k, by)
+
+
+def rank_again(tagged: DataFrame, touched: DataFrame, ranking_root: str, k: int = 100) -> DataFrame:
+    """Replace the ``touched`` groups of a standing ranking by what the standing counts give now; returns it."""
+    by = list(BY_DECADE)
+    ranking = VersionedTable(tagged.sparkSession, ranking_root, RANKING_SCHEMA)
+    fresh = ranking_from_counts(tagged.join(touched, by, "left_semi"), k)
+    return ranking.commit(ranking.read().join(touched, by, "left_anti").unionByName(fresh))
 
 
 def touched_groups(batch_lines: DataFrame, by: Sequence[str] = BY_DECADE) -> DataFrame:

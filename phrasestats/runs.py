@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasestats.operators import analysis, approx, audits, classifier, measures, pages, phrases, reviews, similar
+from phrasestats.operators import analysis, approx, audits, classifier, hyphens, measures, pages, phrases, respellings, reviews, similar, trends
 from phrasestats.operators import records as rec
 from phrasestats.operators import stopwords as stops
 from phrasestats.operators.counts import select_kind as pick_kind
@@ -26,7 +26,7 @@ from phrasestats.operators.ranking import top_k
 from phrasestats.operators.scores import contingency_table as cells
 from phrasestats.operators.scores import inconsistent_pairs as bad_tables
 from phrasestats.plans import collocations as plan
-from phrasestats.plans import incremental, ingest, periods, release, staged
+from phrasestats.plans import books, incremental, ingest, periods, release, staged
 from phrasestats.session import fresh_dir, stage_table
 from phrasestats.sources.lines import read_line_tables
 from phrasestats.sources.stoplists import read_stop_list_table
@@ -316,6 +316,17 @@ def clean_release_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def withdraw_redelivered_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Standing counts and rankings of all files, corrected by taking re-delivered ones out again."""
+    lines, stop_lists, root = _lines(spark, base_dir), _stops(spark, base_dir), fresh_dir(spark, "standing")
+    tagged = incremental.merge_batch_counts(lines, stop_lists, f"{root}/counts")
+    incremental.rank_again(tagged, tagged.select(*RESULT_KEY).distinct(), f"{root}/ranking")
+    touched = incremental.withdraw_files(lines, audits.redelivered_files(lines), stop_lists, f"{root}/counts")
+    tagged = incremental.read_merged_counts(spark, f"{root}/counts")
+    incremental.rank_again(tagged, touched, f"{root}/ranking")
+    return tagged
+
+
 # Reviews -----------------------------------------------------------------
 
 
@@ -352,6 +363,16 @@ def similar_words(spark: SparkSession, base_dir: str) -> DataFrame:
     return similar.similar_words(_scored_all_years(spark, base_dir))
 
 
+def respelled_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scored pairs that only repeat another one in other case or with a Hebrew prefix."""
+    return respellings.respelled_pairs(stage_table(score_llr(spark, base_dir), "scored"))
+
+
+def phrase_frequency_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The judged pairs' share of all word pairs, year by year and smoothed."""
+    return trends.phrase_frequency_by_year(rec.parsed_records(_lines(spark, base_dir)), read_table(spark, base_dir, "judged_pairs"))
+
+
 # Pages -------------------------------------------------------------------
 
 
@@ -387,6 +408,16 @@ def collocation_concordance(spark: SparkSession, base_dir: str) -> DataFrame:
     return pages.concordance(*_pages(spark, base_dir), ranked)
 
 
+def single_book_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The pages' top pairs, scored again without the book that uses each most."""
+    return books.single_book_collocations(*_pages(spark, base_dir), _stops(spark, base_dir))
+
+
+def mend_broken_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages with words joined again that a line end split."""
+    return hyphens.mend_broken_words(*_pages(spark, base_dir))
+
+
 # Jobs that write files -----------------------------------------------------
 
 
