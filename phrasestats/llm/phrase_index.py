@@ -22,12 +22,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from phrasestats.llm.batches import distinct, slices, split_words, text_bytes
+from phrasestats.llm.batches import bound_batches, distinct, release_memory, slices, split_words, text_bytes
 from phrasestats.session import stage_table
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 SEPARATORS = np.array([i < 128 and not (chr(i).isdigit() or chr(i).islower()) for i in range(256)])
+#: Bytes of text that a segment covers, unless a single text is longer.
+SEGMENT_BYTES = 2 << 20
+#: A row of the index is about as large as its text.  Parquet looks at the size of a row group
+#: only after 100 rows, and writers and readers hold a whole one, so its rows are limited.
+INDEX_OPTIONS = {"parquet.block.row.count.limit": "4", "parquet.enable.dictionary": "false"}
 INDEX_SCHEMA = (
     "segment string, doc_ids array<bigint>, first array<bigint>, words binary, word_offsets binary, lists binary, positions binary"
 )
@@ -42,12 +47,14 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """Index every word of every whole text; the segments are written and read back.
 
     ``segment`` names a segment, ``doc_ids`` are its documents and ``first`` the
-    number of the first word of each, with the number of words at the end.
+    number of the first word of each, with the number of words at the end.  A
+    task holds a few segments at a time, however many documents it has.
     """
+    bound_batches(docs.sparkSession)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        for i, batch in enumerate(slices(batches, "text")):
+        for i, batch in enumerate(slices(batches, "text", SEGMENT_BYTES)):
             words = _words(batch.column(1))
             which, names = distinct(words.data, words.offsets)
             lists = np.append(0, np.cumsum(np.bincount(which, minlength=len(names))))
@@ -68,7 +75,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             )
 
     source = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    return stage_table(source.mapInArrow(index, INDEX_SCHEMA), "phrase-index")
+    return stage_table(source.mapInArrow(index, INDEX_SCHEMA), "phrase-index", options=INDEX_OPTIONS)
 
 
 class Phrases:
@@ -147,6 +154,7 @@ def find_phrases(
     Items are broadcast in blocks of about ``block_chars`` characters, and the
     index is read once for each block.
     """
+    bound_batches(index.sparkSession)
     items = items.select(F.col(id_col).alias("item_id"), F.col(text_col).alias("text"))
     kind = items.schema["item_id"].dataType.simpleString()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -178,6 +186,7 @@ def _find_block(index: DataFrame, ids: list, texts: list, size: int, slop: int,
                         [pa.array(doc, pa.int64()), own, pa.array(start), pa.array(end), names, pa.array(place, pa.int32())],
                         ["doc_id", "item_id", "start", "end", "segment", "place"],
                     )
+        release_memory()
 
     return index.mapInArrow(search, f"doc_id bigint, item_id {kind}, start bigint, end bigint, segment string, place int")
 

@@ -1,6 +1,7 @@
 import re
 import string
 
+import pyarrow.parquet as pq
 import pytest
 from phrasestats.llm.phrase_index import build_index, contamination, find_phrases
 from small_texts import texts_of
@@ -65,6 +66,15 @@ def test_no_rows(no_docs, odd_docs):
     assert contamination(odd_docs, items).where("n_hit > 0").count() == 0
 
 
+def test_index_is_read_a_few_segments_at_a_time(spark):
+    """However many texts a task has, a row group of its index stays small."""
+    index = build_index(spark.range(0, 24, 1, 1).selectExpr("id AS doc_id", "repeat('some words ', 90000) AS text"))
+    groups = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in index.inputFiles()]
+    sizes = [m.row_group(i).total_byte_size for m in groups for i in range(m.num_row_groups)]
+    assert index.selectExpr("sum(size(doc_ids))").first()[0] == 24
+    assert len(sizes) > 1 and max(sizes) < 12 << 20
+
+
 @pytest.mark.parametrize("block_chars", [4_000_000, 10])
 def test_proximity(spark, block_chars):
     docs = spark.createDataFrame([(1, "x the quick old brown fox jumps"), (2, "quick the fox"), (3, "the quick brown fox")], "doc_id int, text string")
