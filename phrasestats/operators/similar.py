@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from phrasestats.session import stage_result, stage_table
+
 #: Score above which a pair is significant at 0.1%.
 SIGNIFICANT = 10.83
-#: Words of a context that one join key brings together at most, on average.
-BLOCK = 500
+#: Words of a block, on average.
+BLOCK = 300_000
+#: Blocks at least, so that there is work for many tasks.
+LEAST_BLOCKS = 4
+#: Words of contexts that are counted at once.
+CHUNK = 4_000_000
 
 
 def word_contexts(scored: DataFrame, least_llr: float = SIGNIFICANT) -> DataFrame:
@@ -23,27 +31,85 @@ def word_contexts(scored: DataFrame, least_llr: float = SIGNIFICANT) -> DataFram
     return after.unionByName(before)
 
 
-def shared_contexts(contexts: DataFrame, block: int = BLOCK) -> DataFrame:
-    """(corpus, word, similar_word, n_shared) with word before similar_word, for words with a context in common.
+def _numbered_words(contexts: DataFrame) -> DataFrame:
+    """(corpus, word, number): each word with its place in the order of all words."""
+    words = contexts.select("corpus", "word").distinct().orderBy("corpus", "word")
+    placed = stage_table(words.withColumn("_id", F.monotonically_increasing_id()), "ordered-words")
+    # The id holds the number of the partition, and the place in it in the lower 33 bits.
+    placed = placed.withColumn("_part", F.shiftright("_id", 33))
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select("_part", F.coalesce(before, F.lit(0)).alias("_start"))
+    number = F.col("_start") + F.col("_id").bitwiseAND((1 << 33) - 1)
+    return stage_table(placed.join(F.broadcast(starts), "_part").select("corpus", "word", number.alias("number")), "numbered-words")
+
+
+def _entries(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Contexts and words of a block, ordered by context and word."""
+    lists = table.column("entries").combine_chunks()
+    both = np.sort(lists.flatten().to_numpy(zero_copy_only=False))
+    return both >> 32, both & 0xFFFFFFFF
+
+
+def _closest(left: pa.Table, right: pa.Table, k: int, least_shared: int) -> pa.Table:
+    """For each word of the left block, the ``k`` words of the right block with the most contexts in common."""
+    if not len(right):
+        left = left.slice(0, 0)
+    context, word = _entries(right)
+    others, place = np.unique(word, return_inverse=True)
+    n_others = np.bincount(place, minlength=len(others))
+    contexts, first = np.unique(context, return_index=True)
+    ends = np.append(first[1:], len(context))
+    context, word = _entries(left)
+    order = np.argsort(word, kind="stable")
+    words, start, n_words = np.unique(word[order], return_index=True, return_counts=True)
+    found = []
+    for own, a, n in zip(words, start, n_words):
+        wanted = context[order[a : a + n]]
+        at = np.minimum(np.searchsorted(contexts, wanted), len(contexts) - 1)
+        at = at[contexts[at] == wanted]
+        if len(at) < least_shared:
+            continue
+        total = np.cumsum(ends[at] - first[at])
+        shared = np.zeros(len(others), np.int64)
+        for some in np.split(at, np.searchsorted(total, np.arange(CHUNK, total[-1], CHUNK))):
+            if len(some):
+                shared += np.bincount(np.concatenate([place[first[i] : ends[i]] for i in some]), minlength=len(others))
+        near = np.flatnonzero(shared >= least_shared)
+        near = near[others[near] != own]
+        if len(near) > k:
+            near = near[shared[near] >= np.partition(shared[near], -k)[-k]]
+        n_shared = shared[near]
+        similarity = n_shared / (n + n_others[near] - n_shared)
+        best = np.lexsort((near, -similarity, -n_shared))[:k]
+        found.append((np.full(len(best), own), others[near[best]], n_shared[best], similarity[best]))
+    columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, t) for t in (int, int, int, float)]
+    return pa.table(dict(zip(("number", "other", "n_shared", "similarity"), columns)))
+
+
+def closest_words(contexts: DataFrame, words: DataFrame, k: int, least_shared: int, block: int = BLOCK) -> DataFrame:
+    """(number, other, n_shared, similarity): candidates for the ``k`` most similar words of each word.
 
-    A very common context has a great many pairs of words.  Its words are
-    dealt into blocks, and each two blocks meet under a key of their own, so
-    that the pairs are spread over tasks and summed there before they are
-    shuffled.
+    A common context has a great many pairs of words, so pairs are never
+    written or shuffled.  Words are dealt into blocks, each two blocks meet in
+    one task, and only the best ``k`` words of each block leave it.
     """
-    context = ["corpus", "side", "other"]
-    sizes = contexts.groupBy(*context).agg(F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias("blocks"))
-    dealt = contexts.join(sizes.where((F.col("blocks") > 0)), context).withColumn(
-        "own", F.pmod(F.xxhash64("word"), F.col("blocks")).cast("int")
-    )
-    left = dealt.select(*context, "word", F.col("own").alias("a"), F.explode(F.sequence("own", F.col("blocks") - 1)).alias("b"))
-    right = dealt.select(
-        *context, F.col("word").alias("_word"), F.explode(F.sequence(F.lit(0), F.col("own"))).alias("a"), F.col("own").alias("b")
-    )
-    met = left.join(right, [*context, "a", "b"]).where((F.col("a") < F.col("b")) | (F.col("word") < F.col("_word")))
-    return met.groupBy("corpus", F.least("word", "_word").alias("word"), F.greatest("word", "_word").alias("similar_word")).agg(
-        F.count(F.lit(1)).alias("n_shared")
+    other = words.select("corpus", F.col("word").alias("other"), F.col("number").alias("_other"))
+    context = F.col("_other") * 2 + (F.col("side") == "followed by").cast("int")
+    blocks = max(LEAST_BLOCKS, -(-words.count() // block))
+    packed = (
+        contexts.join(words, ["corpus", "word"])
+        .join(other, ["corpus", "other"])
+        .groupBy((F.col("number") % blocks).alias("own"), (F.col("_other") % 64).alias("part"))
+        .agg(F.collect_list(F.shiftleft(context, 32).bitwiseOR(F.col("number"))).alias("entries"))
     )
+    packed = stage_table(packed, "word-blocks")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    left = packed.select(F.col("own").cast("int").alias("a"), every.alias("b"), "entries")
+    right = packed.select(every.alias("a"), F.col("own").cast("int").alias("b"), "entries")
+
+    schema = "number bigint, other bigint, n_shared bigint, similarity double"
+    met = left.groupBy("a", "b").cogroup(right.groupBy("a", "b"))
+    return met.applyInArrow(lambda x, y: _closest(x, y, k, least_shared), schema)
 
 
 def similar_words(scored: DataFrame, k: int = 10, least_shared: int = 2, block: int = BLOCK) -> DataFrame:
@@ -53,19 +119,13 @@ def similar_words(scored: DataFrame, k: int = 10, least_shared: int = 2, block:
     one of the two words has.  Order: common contexts, similarity, word.
     """
     contexts = word_contexts(scored)
-    sizes = contexts.groupBy("corpus", "word").agg(F.count(F.lit(1)).alias("n"))
-    shared = shared_contexts(contexts, block).where(F.col("n_shared") >= least_shared)
-    both = (
-        shared.join(sizes, ["corpus", "word"])
-        .join(sizes.select("corpus", F.col("word").alias("similar_word"), F.col("n").alias("_n")), ["corpus", "similar_word"])
-        .select("corpus", "word", "similar_word", "n_shared", (F.col("n_shared") / (F.col("n") + F.col("_n") - F.col("n_shared"))).alias("similarity"))
-    )
-    # Each two words are similar in both directions.
-    ends = F.array(*(F.struct(F.col(a).alias("word"), F.col(b).alias("similar_word")) for a, b in (("word", "similar_word"), ("similar_word", "word"))))
-    rows = both.select("corpus", F.inline(ends), "n_shared", "similarity")
-    order = Window.partitionBy("corpus", "word").orderBy(F.desc("n_shared"), F.desc("similarity"), "similar_word")
-    return (
-        rows.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select("corpus", "word", "rank", "similar_word", "n_shared", "similarity")
-    )
+
+    def ranked() -> DataFrame:
+        words = _numbered_words(contexts)
+        # Numbers are in the order of the words.
+        order = Window.partitionBy("number").orderBy(F.desc("n_shared"), F.desc("similarity"), "other")
+        best = closest_words(contexts, words, k, least_shared, block).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        other = words.select(F.col("number").alias("other"), F.col("word").alias("similar_word"))
+        return best.join(words, "number").join(other, "other").select("corpus", "word", "rank", "similar_word", "n_shared", "similarity")
+
+    return stage_result(scored.sparkSession, ranked, "similar-words")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from phrasestats import runs
 from phrasestats.operators.measures import auc, compare_pair_measures, pair_measures
 from phrasestats.operators.pages import concordance
-from phrasestats.operators.similar import similar_words
+from phrasestats.operators.similar import LEAST_BLOCKS, _numbered_words, closest_words, similar_words, word_contexts
 
 SCORED = "corpus string, w1 string, w2 string, c1 long, c2 long, c12 long, n long, llr double"
 
@@ -37,6 +37,14 @@ def test_words_with_shared_neighbours(spark):
         assert {tuple(r) for r in similar_words(scored, block=block).collect()} == want
 
 
+def test_a_common_context_makes_no_row_for_each_pair_of_its_words(spark):
+    scored = spark.range(2000).selectExpr(
+        "'eng' AS corpus", "'w' || id AS w1", "explode(array('of', 'in')) AS w2", "10L AS c1", "10L AS c2", "5L AS c12", "1000L AS n", "20D AS llr"
+    )
+    contexts = word_contexts(scored)
+    assert closest_words(contexts, _numbered_words(contexts), 10, 2).count() <= 2002 * LEAST_BLOCKS * 10
+
+
 def test_auc_is_that_of_all_combinations(spark):
     rng = random.Random(2)
     rows = [(g, float(rng.randrange(9)), rng.random() < 0.4) for g in "ab" for _ in range(60)] + [("c", 1.0, True)]
