@@ -50,10 +50,15 @@ def _entries(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return both >> 32, both & 0xFFFFFFFF
 
 
+def _table(found: list[tuple]) -> pa.Table:
+    columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, t) for t in (int, int, int, float)]
+    return pa.table(dict(zip(("number", "other", "n_shared", "similarity"), columns)))
+
+
 def _closest(left: pa.Table, right: pa.Table, k: int, least_shared: int) -> pa.Table:
     """For each word of the left block, the ``k`` words of the right block with the most contexts in common."""
-    if not len(right):
-        left = left.slice(0, 0)
+    if not (len(left) and len(right)):  # a block without words has no columns either
+        return _table([])
     context, word = _entries(right)
     others, place = np.unique(word, return_inverse=True)
     n_others = np.bincount(place, minlength=len(others))
@@ -82,8 +87,7 @@ def _closest(left: pa.Table, right: pa.Table, k: int, least_shared: int) -> pa.T
         similarity = n_shared / (n + n_others[near] - n_shared)
         best = np.lexsort((near, -similarity, -n_shared))[:k]
         found.append((np.full(len(best), own), others[near[best]], n_shared[best], similarity[best]))
-    columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, t) for t in (int, int, int, float)]
-    return pa.table(dict(zip(("number", "other", "n_shared", "similarity"), columns)))
+    return _table(found)
 
 
 def closest_words(contexts: DataFrame, words: DataFrame, k: int, least_shared: int, block: int = BLOCK) -> DataFrame:
@@ -103,9 +107,10 @@ def closest_words(contexts: DataFrame, words: DataFrame, k: int, least_shared: i
         .agg(F.collect_list(F.shiftleft(context, 32).bitwiseOR(F.col("number"))).alias("entries"))
     )
     packed = stage_table(packed, "word-blocks")
+    # The two sides must not share a column, or one of them loses it: hence the new alias.
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     left = packed.select(F.col("own").cast("int").alias("a"), every.alias("b"), "entries")
-    right = packed.select(every.alias("a"), F.col("own").cast("int").alias("b"), "entries")
+    right = packed.select(every.alias("a"), F.col("own").cast("int").alias("b"), F.col("entries").alias("entries"))
 
     schema = "number bigint, other bigint, n_shared bigint, similarity double"
     met = left.groupBy("a", "b").cogroup(right.groupBy("a", "b"))

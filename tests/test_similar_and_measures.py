@@ -43,6 +43,7 @@ def test_a_common_context_makes_no_row_for_each_pair_of_its_words(spark):
     )
     contexts = word_contexts(scored)
     assert closest_words(contexts, _numbered_words(contexts), 10, 2).count() <= 2002 * LEAST_BLOCKS * 10
+    assert similar_words(scored).count() == 2000 * 10 + 2
 
 
 def test_auc_is_that_of_all_combinations(spark):
