@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from phrasestats.functions.scoring import llr
 from phrasestats.operators.counts import BY_DECADE
-from phrasestats.operators.pages import page_ngram_occurrences, page_records
+from phrasestats.operators.pages import page_ngram_arity, page_ngrams, page_records, text_partitions
 from phrasestats.operators.stopwords import stop_word_set
 from phrasestats.plans.collocations import count_kept, kept_records, rank_pairs, scored_pairs
 from phrasestats.session import stage_table
@@ -24,8 +24,8 @@ def single_book_collocations(pages: DataFrame, volumes: DataFrame, stop_lists: D
     the counts of all: nothing is counted again for each pair.
     """
     by = list(BY_DECADE)
-    found = page_ngram_occurrences(pages, volumes).groupBy("corpus", "year", "volume_id", "ngram", "arity")
-    counted = found.agg(F.count(F.lit(1)).alias("match_count"))
+    found = page_ngrams(pages, volumes, text_partitions(pages)).groupBy("corpus", "year", "volume_id", "ngram")
+    counted = found.agg(F.sum("n").alias("match_count")).withColumn("arity", page_ngram_arity())
     kept = stage_table(kept_records(page_records(counted, "volume_id"), stop_word_set(stop_lists)), "volume-counts")
     ranked = stage_table(rank_pairs(scored_pairs(count_kept(kept, by, stage=True), salt_hot=True), k, by), "page-ranking")
 
