@@ -163,6 +163,7 @@ def ranking_from_counts(tagged: DataFrame, k: int = 100, by: Sequence[str] = BY_
 def rank_again(tagged: DataFrame, touched: DataFrame, ranking_root: str, k: int = 100) -> DataFrame:
     """Replace the ``touched`` groups of a standing ranking by what the standing counts give now; returns it."""
     by = list(BY_DECADE)
+    touched = stage_table(touched, "touched-groups")
     ranking = VersionedTable(tagged.sparkSession, ranking_root, RANKING_SCHEMA)
     fresh = ranking_from_counts(tagged.join(touched, by, "left_semi"), k)
     return ranking.commit(ranking.read().join(touched, by, "left_anti").unionByName(fresh))
@@ -184,7 +185,8 @@ def refresh_collocations(
     """Recompute the groups a batch touches from all landed lines and upsert them.
 
     Only the touched groups' lines are counted again (a semi-join on the
-    group key prunes the rest before parsing work is aggregated); their
+    group key prunes the rest before parsing work is aggregated), and once: the
+    counts are written and all lookups read them.  Their
     ranking rows replace the old ones and every other group's rows are
     carried over unchanged into the new version.
     """
@@ -195,9 +197,9 @@ def refresh_collocations(
            "n bigint", "llr double"]
     )
     table = VersionedTable(spark, result_root, schema)
-    touched = touched_groups(batch_lines, by)
+    touched = stage_table(touched_groups(batch_lines, by), "touched-groups")
     records = parsed_records(landed_lines).join(touched, list(by), "left_semi")
-    counts = plan.count_records(records, stop_lists, by)
-    fresh_rows = plan.rank_pairs(plan.scored_pairs(counts), k, by)
+    counts = plan.count_records(records, stop_lists, by, stage=True)
+    fresh_rows = plan.rank_pairs(plan.scored_pairs(counts, salt_hot=True), k, by)
     kept_rows = table.read().join(touched, list(by), "left_anti")
     return table.commit(kept_rows.unionByName(fresh_rows))
