@@ -5,6 +5,7 @@ import regex
 
 from line_tables import make_stops
 from phrasestats.operators.hyphens import mend_broken_words
+from phrasestats.operators.pages import page_ngrams, text_partitions
 from phrasestats.plans.books import single_book_collocations
 
 PAGES = "page_id bigint, volume_id bigint, page_no int, text string, ocr_confidence double"
@@ -88,3 +89,11 @@ def test_scores_without_the_main_book(spark):
             assert row.llr_without == pytest.approx(again[pair], abs=1e-9)
         if row.n_volumes == 1:
             assert row.llr_without == 0
+
+
+def test_page_counts_take_more_tasks_for_more_text(spark):
+    pages = spark.range(40).selectExpr("id AS page_id", "7L AS volume_id", "'a b a b' AS text")
+    volumes = spark.createDataFrame([(7, "eng", 1994)], "volume_id long, corpus string, pub_year int")
+    assert text_partitions(pages, 7) == 40
+    found = page_ngrams(pages, volumes, 40)
+    assert {(r.ngram, r.n) for r in found.collect()} == {("a", 2), ("b", 2), ("a b", 2), ("b a", 1)} and found.count() == 160
