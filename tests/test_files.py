@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from phrasestats import cli, runs
-from phrasestats.plans import incremental, staged
+from phrasestats.plans import incremental, ingest, staged
 from phrasestats.session import fresh_dir
 from phrasestats.sinks.text import (
     OutputExistsError,
@@ -130,3 +130,11 @@ def test_ingest_every_row_once(spark, small_dir):
     typed = runs.ingest_ngram_lines(spark, small_dir)
     lines = read_line_tables(spark, small_dir)
     assert typed.count() + runs.quarantine_bad_lines(spark, small_dir).count() == lines.count()
+
+
+def test_record_folders_have_few_files_however_many_tasks_read_the_lines(spark, small_dir, tmp_path):
+    lines = read_line_tables(spark, small_dir).repartition(12)
+    records = ingest.ingest_ngram_lines(lines, str(tmp_path / "records"), str(tmp_path / "rejected"))
+    assert records.count() + spark.read.parquet(str(tmp_path / "rejected")).count() == lines.count()
+    for folder in (tmp_path / "records").glob("corpus=*/decade=*"):
+        assert len(list(folder.glob("part-*"))) == 1
