@@ -1,5 +1,6 @@
 from phrasestats.operators.records import (
     parse_ngram_lines,
+    parsed_records,
     quarantine_bad_lines,
     route_by_arity,
     split_words,
@@ -76,3 +77,10 @@ def test_routing_uses_the_records_own_word_count(spark):
     two = tag_source(make_lines(spark, ["d\t1990\t4", "x y z\t1990\t1"]), 2)
     got = {(r.source_arity, r.route): (r.n_records, r.sum_count) for r in route_by_arity(one.unionByName(two)).collect()}
     assert got == {(1, "bigram"): (1, 2), (1, "unigram"): (1, 3), (2, "unigram"): (1, 4), (2, "dropped"): (1, 1)}
+
+
+def test_a_line_is_taken_apart_once(spark):
+    records = parsed_records(make_lines(spark, list(ACCEPTED)).localCheckpoint())
+    used_often = records.where("w1 != '' AND decade > 0 AND match_count > 0").groupBy("decade", "w1", "w2").count()
+    plan = used_often._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("rtrim(line") == 1

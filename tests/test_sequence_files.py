@@ -1,6 +1,6 @@
 from phrasestats import cli
 from phrasestats.sinks.text import read_report
-from phrasestats.sources.lines import read_sequence_files
+from phrasestats.sources.lines import read_count_files, read_sequence_files
 
 #: Made-up count lines of two corpora; the second one's name has a space and an accent.
 ONE = {
@@ -48,3 +48,15 @@ def test_records_keep_their_own_file_key_and_line(spark, tmp_path):
     assert sorted(r.line for r in rows) == sorted(x for lines in ONE.values() for x in lines)
     assert {(r.corpus, r.row_key, r.source_arity) for r in rows} == {("eng", 7, 1), ("fré u", 7, 1)}
     assert len({r.src_file for r in rows}) == 4
+
+
+def test_place_of_a_file_is_cheap_to_read_and_decoded(spark, tmp_path):
+    for folder in ("corpus=a+b é", "corpus=corpus=x"):
+        (tmp_path / folder / "1gram").mkdir(parents=True)
+        (tmp_path / folder / "1gram" / "data 1%").write_text("new\t1990\t40\n")
+    lines = read_count_files(spark, str(tmp_path), 1)
+    assert {(r.corpus, r.src_file) for r in lines.collect()} == {
+        ("a+b é", "corpus=a+b é/1gram/data 1%"), ("corpus=x", "corpus=corpus=x/1gram/data 1%")
+    }
+    # Every line has its file's path, and a search through all of it took most of the job's time.
+    assert "regexp" not in lines._jdf.queryExecution().optimizedPlan().toString()
