@@ -39,6 +39,8 @@ SPELLING_COST = 10.0
 FIRST_RANKS = 100
 #: Longer parts hardly come again, and what is found in them takes much memory.
 LONGEST_REMEMBERED = 40
+#: Bytes of text looked at together; what a search notes about them takes dozens of times as much.
+SEGMENT_BYTES = 1 << 20
 _workers: dict[str, "Segmenter"] = {}
 
 
@@ -218,6 +220,14 @@ _CHANGE = pa.struct([("at", pa.int32()), ("size", pa.int32()), ("ids", pa.list_(
 _RANKED = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(_CHANGE))]))
 
 
+def segmented(model: Segmenter, batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """Segment batches of ``id`` and ``text``, few texts at a time."""
+    for batch in slices(batches, "text", SEGMENT_BYTES):
+        ids, offsets, ranked = model.segment(batch.column(1), n)
+        lists = pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(ids, pa.int32()))
+        yield pa.RecordBatch.from_arrays([batch.column(0), lists, pa.array(ranked, _RANKED)], ["id", "ids", "ranked"])
+
+
 def encode(docs: DataFrame, model_file: str, n: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Segment every whole text: the id, ``ids`` (the best segmentation) and ``ranked``.
 
@@ -229,11 +239,7 @@ def encode(docs: DataFrame, model_file: str, n: int = 4, id_col: str = "doc_id",
     name = share_file(docs, model_file)
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _segmenter(SparkFiles.get(name))
-        for batch in slices(batches, "text", 4 << 20):
-            ids, offsets, ranked = model.segment(batch.column(1), n)
-            lists = pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(ids, pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists, pa.array(ranked, _RANKED)], ["id", "ids", "ranked"])
+        yield from segmented(_segmenter(SparkFiles.get(name)), batches, n)
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()

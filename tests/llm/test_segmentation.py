@@ -3,7 +3,7 @@ import random
 
 import numpy as np
 import pytest
-from phrasestats.llm.segmentation import Segmenter, decode, encode, log_probabilities
+from phrasestats.llm.segmentation import Segmenter, decode, encode, log_probabilities, segmented
 from small_texts import texts_of
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -77,3 +77,12 @@ def test_long_parts_are_not_kept(segmenter):
     for i in range(5):
         segmenter.segment(pa.array([chr(0x4E00 + i) * 3000]), 2)
         assert segmenter.n_ids() <= 1000 + 3 * 3001
+
+
+def test_large_batches_are_segmented_in_small_parts(segmenter):
+    import pyarrow as pa
+
+    batch = pa.RecordBatch.from_pydict({"id": list(range(30)), "text": ["a few words " * 10_000] * 30})
+    found = list(segmented(segmenter, iter([batch]), 2))
+    assert [i for part in found for i in part.column(0).to_pylist()] == list(range(30))
+    assert max(part.num_rows for part in found) * 120_000 <= 1 << 20
