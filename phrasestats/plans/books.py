@@ -29,16 +29,21 @@ def single_book_collocations(pages: DataFrame, volumes: DataFrame, stop_lists: D
     kept = stage_table(kept_records(page_records(counted, "volume_id"), stop_word_set(stop_lists)), "volume-counts")
     ranked = stage_table(rank_pairs(scored_pairs(count_kept(kept, by, stage=True), salt_hot=True), k, by), "page-ranking")
 
-    own = kept.groupBy("volume_id", *by, "w1", "w2", "arity").agg(F.sum("match_count").alias("c"))
+    # Few pairs are ranked, so only their counts and those of their words are brought together.
+    total = F.sum("match_count")
+    pair = [*by, "w1", "w2"]
+    own = kept.where("arity = 2").join(F.broadcast(ranked.select(pair)), pair, "left_semi").groupBy("volume_id", *pair).agg(total.alias("c"))
     most = F.min(F.struct((-F.col("c")).alias("less"), F.col("volume_id").alias("id")))
     books = (
-        ranked.join(own.where("arity = 2").drop("arity"), [*by, "w1", "w2"])
+        ranked.join(own, pair)
         .groupBy(*by, "rank")
         .agg(F.count(F.lit(1)).alias("n_volumes"), most.alias("top"))
         .select(*by, "rank", "n_volumes", F.col("top.id").alias("top_volume_id"), (-F.col("top.less")).alias("top_count"))
     )
-    words = own.where("arity = 1").select(F.col("volume_id").alias("top_volume_id"), F.col("w1").alias("word"), "c")
-    totals = words.groupBy("top_volume_id").agg(F.sum("c").alias("own_n"))
+    singles = kept.where("arity = 1").select(F.col("volume_id").alias("top_volume_id"), *by, F.col("w1").alias("word"), "match_count")
+    ranked_words = ranked.select(F.explode(F.array("w1", "w2")).alias("word")).distinct()
+    words = singles.join(F.broadcast(ranked_words), "word", "left_semi").groupBy("top_volume_id", *by, "word").agg(total.alias("c"))
+    totals = singles.groupBy("top_volume_id").agg(total.alias("own_n"))
 
     def of_word(name: str) -> DataFrame:
         return words.select("top_volume_id", F.col("word").alias(name), F.col("c").alias(f"own_{name}"))

@@ -97,3 +97,10 @@ def test_page_counts_take_more_tasks_for_more_text(spark):
     assert text_partitions(pages, 7) == 40
     found = page_ngrams(pages, volumes, 40)
     assert {(r.ngram, r.n) for r in found.collect()} == {("a", 2), ("b", 2), ("a b", 2), ("b a", 1)} and found.count() == 160
+
+
+def test_only_ranked_pairs_are_counted_again_by_book(spark):
+    pages = spark.createDataFrame([(1, 1, 1, "a b c", 0.5)], PAGES)
+    volumes = spark.createDataFrame([(1, "eng", 1994)], VOLUMES)
+    plan = single_book_collocations(pages, volumes, make_stops(spark, ["the"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftSemi") == 3  # pairs once, words for each of a pair's two places
