@@ -1,6 +1,6 @@
 from phrasestats import cli
 from phrasestats.sinks.text import read_report
-from phrasestats.sources.lines import read_count_files, read_sequence_files
+from phrasestats.sources.lines import _packed, read_count_files, read_sequence_files
 
 #: Made-up count lines of two corpora; the second one's name has a space and an accent.
 ONE = {
@@ -60,3 +60,8 @@ def test_place_of_a_file_is_cheap_to_read_and_decoded(spark, tmp_path):
     }
     # Every line has its file's path, and a search through all of it took most of the job's time.
     assert "regexp" not in lines._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_records_leave_python_many_to_a_row():
+    packed = list(_packed(iter([(i, f"w{i}") for i in range(5)]), 2))
+    assert packed == [([0, 1], ["w0", "w1"]), ([2, 3], ["w2", "w3"]), ([4], ["w4"])]
