@@ -88,15 +88,25 @@ def redelivered_files(lines: DataFrame, match: Sequence[str] = ("row_key", "line
     sets = files.groupBy(*same_set).agg(F.min(first).alias("first"))
     files = files.join(sets, same_set).select(*file, "landed_at", "n_lines", F.col("first.src_file").alias("first"))
     firsts = files.where(F.col("src_file") == F.col("first")).select(*file, "landed_at", "n_lines")
-    set_rows = stage_table(rows.drop("landed_at").join(firsts, file), "set-rows")
+    firsts = stage_table(firsts.withColumn("number", F.monotonically_increasing_id()), "sets")
+    set_rows = rows.drop("landed_at").join(F.broadcast(firsts), file)
 
-    # Each set's rarest row, if others hold it too, and the earlier files that hold it.
+    # Most sets have a row of their own, so no other file holds them.
+    by_row = set_rows.groupBy("source_arity", "row").agg(F.count(F.lit(1)).alias("holders"), F.max("number").alias("number"))
+    alone = by_row.where("holders = 1").select("number").distinct()
+    shared = stage_table(firsts.join(alone, "number", "left_anti"), "shared-sets")
+
+    shared_rows = set_rows.join(F.broadcast(shared.select("number")), "number", "left_semi").select("source_arity", "row")
+    # Only the rows of the other sets matter from here on, with every file that holds them.
+    set_rows = stage_table(set_rows.join(stage_table(shared_rows.distinct(), "shared-rows"), ["source_arity", "row"], "left_semi"), "set-rows")
+
+    # Each such set's rarest row, and the earlier files that hold it.
     held = set_rows.groupBy("source_arity", "row").agg(F.count(F.lit(1)).alias("holders"))
     rarest = (
-        set_rows.join(held, ["source_arity", "row"])
+        set_rows.join(F.broadcast(shared.select("number")), "number", "left_semi")
+        .join(held, ["source_arity", "row"])
         .groupBy(*file)
         .agg(F.min(F.struct("holders", "row")).alias("rarest"), F.first("landed_at").alias("landed_at"), F.first("n_lines").alias("n_lines"))
-        .where("rarest.holders > 1")
         .select("source_arity", "src_file", "landed_at", "n_lines", F.col("rarest.row").alias("row"))
     )
     earlier = set_rows.select(

@@ -116,7 +116,8 @@ def merge_batch_counts(batch_lines: DataFrame, stop_lists: DataFrame, table_root
     """
     spark, root = batch_lines.sparkSession, table_root.rstrip("/")
     standing, logged = _standing(spark, root)
-    fresh = batch_lines.join(logged, FILE_KEY, "left_anti")
+    # A list of files is small beside their lines, which needn't be shuffled to look them up.
+    fresh = batch_lines.join(F.broadcast(logged), FILE_KEY, "left_anti")
     files = fresh.select(*FILE_KEY, F.lit(False).alias("withdrawn")).distinct()
     return _commit(spark, root, tagged_records(fresh, stop_lists), standing, logged.unionByName(files))
 
@@ -134,7 +135,7 @@ def withdraw_files(lines: DataFrame, files: DataFrame, stop_lists: DataFrame, ta
     standing, logged = _standing(spark, root)
     counted = logged.where("NOT withdrawn").join(files.select(FILE_KEY), FILE_KEY, "left_semi")
     going = stage_table(counted.select(FILE_KEY), "withdrawn-files")
-    gone = lines.join(going, FILE_KEY, "left_semi")
+    gone = lines.join(F.broadcast(going), FILE_KEY, "left_semi")
     marked = logged.join(going.withColumn("_going", F.lit(True)), FILE_KEY, "left").select(
         *FILE_KEY, (F.col("withdrawn") | F.col("_going").isNotNull()).alias("withdrawn")
     )

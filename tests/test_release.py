@@ -4,8 +4,10 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from phrasestats.operators import audits
 from phrasestats.operators.audits import redelivered_files
 from phrasestats.plans.release import clean_lines, read_clean_release, write_clean_release
+from phrasestats.session import stage_table
 from phrasestats.sources.lines import LINE_COLUMNS
 from line_tables import LINE_SCHEMA
 
@@ -45,6 +47,22 @@ def test_complete_and_partial_redeliveries(spark):
     assert redelivered_files(deliveries(spark).limit(0)).collect() == []
 
 
+def test_files_with_a_row_of_their_own_are_done_early(spark, monkeypatch):
+    staged = {}
+
+    def stage(df, label):
+        staged[label] = stage_table(df, label)
+        return staged[label]
+
+    monkeypatch.setattr(audits, "stage_table", stage)
+    # Made up for the test: two large files with rows of their own, and a part of one delivered again.
+    keys = [("a", 1, range(100)), ("b", 1, range(50, 200)), ("part", 2, range(10))]
+    rows = [(f, k, "eng", datetime(2020, 1, day), f"w{k}\t1990\t1", 2) for f, day, some in keys for k in some]
+    found = redelivered_files(spark.createDataFrame(rows, LINE_SCHEMA)).collect()
+    assert [(r.src_file, r.duplicate_of, r.n_lines, r.n_original_lines) for r in found] == [("part", "a", 10, 100)]
+    assert staged["set-rows"].count() == 20
+
+
 def test_cleaning_keeps_every_record_once_and_logs_the_rest(spark, tmp_path):
     lines = deliveries(spark)
     lines = lines.union(lines.where("src_file = 'b' AND row_key = 101")).union(lines.where("src_file = 'nothing'"))
