@@ -27,6 +27,7 @@ from phrasestats.session import path_exists, stage_table, write_marker
 TAGGED_KEY = ["corpus", "decade", "kind", "w1", "w2"]
 TAGGED_SCHEMA = "corpus string, decade int, kind string, w1 string, w2 string, c bigint"
 STANDING_SCHEMA = f"{TAGGED_SCHEMA}, n_records bigint"
+STREAMED_SCHEMA = f"{TAGGED_SCHEMA}, batch bigint"
 RANKING_SCHEMA = (
     "corpus string, decade int, rank int, w1 string, w2 string, c1 bigint, c2 bigint, c12 bigint, n bigint, llr double"
 )
@@ -56,9 +57,9 @@ class VersionedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(path)
 
-    def commit(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write ``df`` as the next version and make it current."""
-        version = f"v-{uuid.uuid4().hex[:12]}"
+    def commit(self, df: DataFrame, partition_by: Sequence[str] = (), label: str = "v") -> DataFrame:
+        """Write ``df`` as the next version, whose name begins with ``label``, and make it current."""
+        version = f"{label}-{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -105,6 +106,26 @@ def tagged_records(lines: DataFrame, stop_lists: DataFrame, sign: int = 1) -> Da
     )
 
 
+def merge_stream_batch(lines: DataFrame, stop_lists: DataFrame, table: VersionedTable, batch_id: int) -> DataFrame:
+    """Add a stream's batch to a table of tagged counts, once however often it is replayed; returns the table.
+
+    Each key carries the last ``batch`` that changed it.  A version's name says
+    which batch it ends with.  Batch 0 begins the counts anew, as a stream
+    without progress reads every file again.
+    """
+    current = table.current_path() if batch_id else None
+    last = int(current.rsplit("/", 1)[-1].split("-")[1]) if current else -1
+    if last == batch_id:
+        return table.read()
+    if last != batch_id - 1:
+        raise ValueError(f"batch {batch_id} can't follow batch {last}: {table.root} and the stream's progress differ")
+    counts = tagged_records(lines, stop_lists).drop("n_records").withColumn("batch", F.lit(batch_id).cast("bigint"))
+    if current:
+        counts = counts.unionByName(table.read())
+    merged = counts.groupBy(*TAGGED_KEY).agg(F.sum("c").alias("c"), F.max("batch").alias("batch"))
+    return table.commit(merged, label=f"batch-{batch_id}")
+
+
 def merge_batch_counts(batch_lines: DataFrame, stop_lists: DataFrame, table_root: str) -> DataFrame:
     """Merge one batch of lines into the standing tagged-count table; returns it.
 

@@ -1,9 +1,11 @@
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
+from line_tables import make_lines, make_stops
 from phrasestats import runs
-from phrasestats.plans.incremental import VersionedTable
+from phrasestats.plans.incremental import STREAMED_SCHEMA, VersionedTable, merge_stream_batch
 from phrasestats.plans.ingest import read_records
 from phrasestats.session import fresh_dir
 from phrasestats.sources.lines import read_line_tables
@@ -75,3 +77,26 @@ def test_a_file_that_lands_in_parts_is_counted_whole(spark):
         jobs.collocations_stream(jobs.line_stream(spark, f"{root}/landing"), stops, f"{root}/state", f"{root}/ckpt")
     ranking = VersionedTable(spark, f"{root}/state/ranking", "").read()
     assert {(r.w1, r.w2, r.c12) for r in ranking.collect()} == {("a", "b", 30), ("b", "a", 7)}
+
+
+def test_a_stream_begun_anew_counts_every_file_once(spark):
+    root = fresh_dir(spark, "stream-test")
+    # Made up for the test: count lines of one file.
+    rows = [("c/2gram/f", i, "c", None, line, 2) for i, line in enumerate(["a b\t1990\t10", "a\t1990\t50", "b\t1990\t40"])]
+    stops = spark.createDataFrame([], "list_name string, corpus string, line_no int, line string")
+    spark.createDataFrame(rows, jobs.LINE_SCHEMA).write.parquet(f"{root}/landing")
+    for checkpoint in ("first", "second"):
+        jobs.collocations_stream(jobs.line_stream(spark, f"{root}/landing"), stops, f"{root}/state", f"{root}/{checkpoint}")
+    ranking = VersionedTable(spark, f"{root}/state/ranking", "").read()
+    assert [(r.w1, r.w2, r.c1, r.c2, r.c12, r.n) for r in ranking.collect()] == [("a", "b", 50, 40, 10, 90)]
+
+
+def test_a_replayed_batch_adds_nothing_and_a_missing_one_is_an_error(spark):
+    root, stops = fresh_dir(spark, "stream-test"), make_stops(spark, ["the"])
+    table = VersionedTable(spark, root, STREAMED_SCHEMA)
+    for batch_id, line in ((0, "a\t1990\t1"), (1, "b\t1990\t2"), (1, "b\t1990\t2")):
+        merge_stream_batch(make_lines(spark, [line]), stops, table, batch_id)
+    got = {(r.kind, r.w1, r.c, r.batch) for r in table.read().collect()}
+    assert got == {("U", "a", 1, 0), ("U", "b", 2, 1), ("N", None, 3, 1)}
+    with pytest.raises(ValueError, match="can't follow"):
+        merge_stream_batch(make_lines(spark, ["c\t1990\t1"]), stops, table, 3)
