@@ -7,7 +7,7 @@ from line_tables import make_lines, make_stops
 from phrasestats import runs
 from phrasestats.plans.incremental import STREAMED_SCHEMA, VersionedTable, merge_stream_batch
 from phrasestats.plans.ingest import read_records
-from phrasestats.session import fresh_dir
+from phrasestats.session import fresh_dir, path_exists
 from phrasestats.sources.lines import read_line_tables
 from phrasestats.sources.stoplists import read_stop_list_table
 from phrasestats.streaming import jobs
@@ -63,6 +63,8 @@ def test_count_stream_equals_tagged_counts(spark, small_dir):
         jobs.decade_counts_stream(jobs.line_stream(spark, f"{root}/landing"), stops, f"{root}/counts", f"{root}/ckpt")
     got = VersionedTable(spark, f"{root}/counts", "").read().select("corpus", "decade", "kind", "w1", "w2", "c")
     assert _same(got, runs.tagged_counts(spark, small_dir))
+    # The table is the only state: no key is kept in the executors' memory between batches.
+    assert not path_exists(spark, f"{root}/ckpt/state")
 
 
 def test_a_file_that_lands_in_parts_is_counted_whole(spark):
